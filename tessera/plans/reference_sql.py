@@ -20,6 +20,14 @@ PREFIXES = {
     "clean_meter_readings": ["_latest_readings", "_all_flags"],
     "meter_cleaning_quarantine": ["_latest_readings", "_all_flags"],
     "meter_quality_report": ["_latest_readings", "_all_flags"],
+    "energy_training_features": ["_latest_readings", "_all_flags"],
+    "order_and_number": ["_latest_readings"],
+    "contiguous_folds": ["_latest_readings"],
+    "half_split": ["_latest_readings"],
+    "join_building_attributes": ["_latest_readings"],
+    "join_weather": ["_latest_readings"],
+    "group_frequency": ["_latest_readings"],
+    "upsert_meter_readings": ["_latest_readings"],
 }
 
 
