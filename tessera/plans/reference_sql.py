@@ -28,6 +28,10 @@ PREFIXES = {
     "join_weather": ["_latest_readings"],
     "group_frequency": ["_latest_readings"],
     "upsert_meter_readings": ["_latest_readings"],
+    "house_fill_missing": ["_filled_homes"],
+    "house_derived_features": ["_filled_homes"],
+    "house_boxcox": ["_filled_homes"],
+    "house_one_hot": ["_filled_homes"],
 }
 
 
