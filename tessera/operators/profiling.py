@@ -75,22 +75,24 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r for every ordered pair over rows where both are non-NULL.
 
     NULL when either column has zero variance on those rows or fewer than two
-    rows remain. One aggregate computes every pair's co-moments.
+    rows remain. Each row's values become (i, j, a, b) pairs, i <= j, which
+    are reduced by one aggregate keyed by the pair: partial aggregation folds
+    them before the shuffle, so only one partial row per pair and task moves.
     """
-    aggs = []
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    for a, b in pairs:
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        xs, ys = F.when(both, x), F.when(both, y)
-        sxy = F.covar_pop(xs, ys)
-        r = F.when(F.count(xs) >= 2, F.try_divide(sxy, F.sqrt(F.var_pop(xs) * F.var_pop(ys))))
-        aggs.append(r.alias(f"{a}|{b}"))
-    one = df.agg(*aggs)
-    structs = []
-    for a, b in pairs:
-        structs.append(f"named_struct('col_a', {a!r}, 'col_b', {b!r}, 'r', {_q(a + '|' + b)})")
-        if a != b:
-            structs.append(f"named_struct('col_a', {b!r}, 'col_b', {a!r}, 'r', {_q(a + '|' + b)})")
-    out = one.selectExpr(f"inline(array({', '.join(structs)}))")
-    return out.withColumn("r", F.when(F.col("r") == F.lit(float("nan")), None).otherwise(F.col("r")))
+    vals = F.array(*[F.col(c).cast("double") for c in cols])
+    left = df.select(vals.alias("_v")).select("_v", F.posexplode("_v").alias("i", "a"))
+    pairs = (left.select("i", "a", F.posexplode("_v").alias("j", "b"))
+             .filter(F.col("j") >= F.col("i")))
+    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    a, b = F.when(both, F.col("a")), F.when(both, F.col("b"))
+    stats = pairs.groupBy("i", "j").agg(
+        F.count(a).alias("n"), F.covar_pop(a, b).alias("sab"),
+        F.var_pop(a).alias("saa"), F.var_pop(b).alias("sbb"))
+    r = F.when((F.col("n") >= 2) & (F.col("saa") > 0) & (F.col("sbb") > 0),
+               F.col("sab") / F.sqrt(F.col("saa") * F.col("sbb")))
+    names = F.array(*[F.lit(c) for c in cols])
+    upper = stats.select(names[F.col("i")].alias("col_a"), names[F.col("j")].alias("col_b"),
+                         r.alias("r"))
+    lower = (stats.filter(F.col("i") != F.col("j"))
+             .select(names[F.col("j")].alias("col_a"), names[F.col("i")].alias("col_b"), r.alias("r")))
+    return upper.unionByName(lower)

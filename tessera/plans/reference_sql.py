@@ -32,6 +32,16 @@ PREFIXES = {
     "house_derived_features": ["_filled_homes"],
     "house_boxcox": ["_filled_homes"],
     "house_one_hot": ["_filled_homes"],
+    "plant_feature_correlation": ["_plant_rows"],
+    "shuffled_folds": ["_plant_rows"],
+    "soft_vote": ["_plant_rows"],
+    "confusion_matrix": ["_plant_rows"],
+    "confusion_rates": ["_plant_rows"],
+    "prediction_accuracy": ["_plant_rows"],
+    "classifier_fold_loss": ["_plant_rows"],
+    "misclassified_rows": ["_plant_rows"],
+    "errors_by_hour": ["_plant_rows"],
+    "errors_by_day": ["_plant_rows"],
 }
 
 
