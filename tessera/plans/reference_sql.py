@@ -32,6 +32,7 @@ PREFIXES = {
     "house_derived_features": ["_filled_homes"],
     "house_boxcox": ["_filled_homes"],
     "house_one_hot": ["_filled_homes"],
+    "game_outcomes": ["_game_ticks"],
     "plant_feature_correlation": ["_plant_rows"],
     "shuffled_folds": ["_plant_rows"],
     "soft_vote": ["_plant_rows"],
