@@ -10,6 +10,7 @@ tasks instead of landing in one.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -247,7 +248,10 @@ def flag_readings(readings: DataFrame, rules: DataFrame, buildings: DataFrame,
     th = run_thresholds(rules)
     flagged = flagged.join(th.select(*SERIES, "after_bounds"), SERIES, "left")
     removed = F.coalesce(F.col("after_bounds"), F.lit(False)) & (F.col("bound_flag") == 1)
-    flagged = flagged.withColumn("_removed", removed).drop("after_bounds")
+    # Both branches below read the bound-flagged rows: persist them once
+    # (memory, then disk; lost blocks are recomputed from lineage).
+    flagged = flagged.withColumn("_removed", removed).drop("after_bounds").persist(
+        StorageLevel.MEMORY_AND_DISK)
     kept = flag_runs(flagged.filter(~F.col("_removed")), th, chunk_hours=chunk_hours)
     dropped = (flagged.filter(F.col("_removed"))
                .withColumn("run_flag", F.lit(0)))

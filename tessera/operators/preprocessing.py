@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.profiling import _q
 
 
 # --------------------------------------------------------------------------
@@ -88,20 +87,20 @@ def fit_robust(fit: DataFrame, cols: list[str], approx: bool = False,
     """Per column: median and interquartile range of the non-NULL ``fit`` values.
 
     Exact quartiles interpolate between order statistics at p(n - 1); the
-    approximate form uses a quantile sketch. An IQR of 0 is taken as 1.
+    approximate form uses a quantile sketch. An IQR of 0 is taken as 1. The
+    columns are unpivoted into (column, value) rows and reduced by one
+    aggregate keyed by the column, so the plan stays small for wide tables.
     """
     probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        q = F.percentile_approx(x, probs, accuracy) if approx else F.percentile(x, probs)
-        aggs.append(q.alias(c))
-    one = fit.agg(*aggs)
-    structs = ", ".join(f"named_struct('column_name', {c!r}, 'q', {_q(c)})" for c in cols)
-    long = one.selectExpr(f"inline(array({structs}))")
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x"))
+        for c in cols]))
+    long = fit.select(pairs.alias("_p")).select("_p.*")
+    q = F.percentile_approx("x", probs, accuracy) if approx else F.percentile("x", probs)
+    stats = long.groupBy("column_name").agg(q.alias("q"))
     iqr = F.col("q")[2] - F.col("q")[0]
-    return long.select("column_name", F.col("q")[1].alias("median"),
-                       F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).alias("iqr"))
+    return stats.select("column_name", F.col("q")[1].alias("median"),
+                        F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).alias("iqr"))
 
 
 def robust_scaled_long(df: DataFrame, key: str, cols: list[str], stats: DataFrame) -> DataFrame:
