@@ -102,7 +102,8 @@ def run_segments(df: DataFrame, keys: list[str] = SERIES, ts: str = "timestamp",
     rows = (rows
             .withColumn("_local_len", F.count(F.lit(1)).over(Window.partitionBy(*cw, "_local")))
             .withColumn("_n_runs", F.max("_local").over(Window.partitionBy(*cw)))
-            .drop("_start"))
+            .drop("_start")
+            .persist(StorageLevel.MEMORY_AND_DISK))
 
     chunks = rows.groupBy(*cw).agg(
         F.max("_n_runs").alias("_n_runs"),
