@@ -33,6 +33,10 @@ PREFIXES = {
     "house_boxcox": ["_filled_homes"],
     "house_one_hot": ["_filled_homes"],
     "game_outcomes": ["_game_ticks"],
+    "game_outcomes_stream": ["_game_ticks"],
+    "stream_meter_readings": ["_latest_readings"],
+    "stream_bound_alerts": ["_latest_readings"],
+    "stream_stuck_meter_alerts": ["_latest_readings"],
     "plant_feature_correlation": ["_plant_rows"],
     "shuffled_folds": ["_plant_rows"],
     "soft_vote": ["_plant_rows"],
@@ -46,12 +50,21 @@ PREFIXES = {
 }
 
 
+# Stream jobs whose final table equals a batch job's result share its statement.
+SAME_AS = {
+    "stream_meter_readings": "upsert_meter_readings",
+    "radio_active_listeners_stream": "radio_active_listeners",
+    "game_outcomes_stream": "game_outcomes",
+}
+
+
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for one job."""
     parts = [(SQL_DIR / f"{p}.sql").read_text() for p in PREFIXES.get(name, [])]
-    parts.append((SQL_DIR / f"{name}.sql").read_text())
+    parts.append((SQL_DIR / f"{SAME_AS.get(name, name)}.sql").read_text())
     return "\n".join(parts)
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_"))
+    files = {p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.startswith("_")}
+    return sorted(files | set(SAME_AS))

@@ -65,3 +65,15 @@ def test_listener_stream_equals_batch(spark):
     path = _split_by_arrival(spark, root, "radio_events", 3, f"{folder}/input")
     streamed = SE.stream_listeners(spark, path, f"{folder}/run", max_files=1)
     assert sorted(streamed.collect()) == sorted(events.radio_active_listeners(spark, root).collect())
+
+
+def test_stuck_and_bound_alert_streams_equal_batch(spark):
+    root = data_dir("odd")
+    folder = run_folder(spark, "test-alert-streams")
+    path = _split_by_arrival(spark, root, "meter_readings", 3, f"{folder}/input")
+    rules = spark.read.parquet(f"{root}/cleaning_rules.parquet")
+    con = duck(root)
+    stuck = SR.stream_stuck_alerts(spark, path, rules, f"{folder}/stuck", max_files=1)
+    assert_same(stuck, con, reference_sql("stream_stuck_meter_alerts"))
+    bound = SR.stream_bound_alerts(spark, path, rules, f"{folder}/bound", max_files=1)
+    assert_same(bound, con, reference_sql("stream_bound_alerts"))
