@@ -3,9 +3,11 @@
 Rules are data. Bound rules and run rules arrive as small per-series tables,
 are gathered into one row per series and joined to the readings, so the cost
 does not grow with the number of rules. Runs of equal consecutive values are
-found in fixed time chunks of each series and stitched across chunk edges
-through a chunk-summary table, so one very long series is spread over many
-tasks instead of landing in one.
+found in time chunks of each series and stitched across chunk edges through
+a chunk-summary table, so one very long or very dense series is spread over
+many tasks instead of landing in one. A series' chunk width shrinks with its
+busiest hour, so a chunk holds about a bounded number of rows however hot the
+series is.
 """
 
 from __future__ import annotations
@@ -70,13 +72,41 @@ def run_thresholds(rules: DataFrame, keys: list[str] = SERIES) -> DataFrame:
                  .cast("boolean").alias("after_bounds")))
 
 
-def _with_chunk(df: DataFrame, ts: str, chunk_hours: int) -> DataFrame:
-    hours = F.expr(f"timestampdiff(HOUR, {EPOCH}, `{ts}`)")
-    return df.withColumn("_chunk", F.floor(hours / F.lit(chunk_hours)))
+HOUR_MICROS = 3_600_000_000
+
+
+def chunk_widths(df: DataFrame, keys: list[str], ts: str, chunk_hours: int,
+                 chunk_rows: int) -> DataFrame:
+    """Per series: the chunk width in microseconds.
+
+    A series whose busiest hour holds ``b`` rows gets chunks of
+    ``min(chunk_hours, chunk_rows / b)`` hours, so no chunk holds much more
+    than ``chunk_rows`` rows unless the rows bunch within an hour. The counts
+    are one partial aggregate per (series, hour); the result has one row per
+    series.
+    """
+    hour = F.expr(f"timestampdiff(HOUR, {EPOCH}, `{ts}`)")
+    busiest = (df.groupBy(*keys, hour.alias("_hour")).count()
+               .groupBy(*keys).agg(F.max("count").alias("_busiest")))
+    full = F.lit(chunk_hours * HOUR_MICROS).cast("long")
+    narrow = F.greatest(F.lit(1).cast("long"),
+                        F.floor(F.lit(float(HOUR_MICROS * chunk_rows)) / F.col("_busiest"))
+                        .cast("long"))
+    return busiest.select(*keys, F.least(full, narrow).alias("_width"))
+
+
+def _with_chunk(df: DataFrame, keys: list[str], ts: str, chunk_hours: int,
+                chunk_rows: int) -> DataFrame:
+    micros = F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, `{ts}`)")
+    widths = chunk_widths(df, keys, ts, chunk_hours, chunk_rows)
+    return (df.join(widths, keys)
+            .withColumn("_chunk", F.floor(micros / F.col("_width")))
+            .drop("_width"))
 
 
 def run_segments(df: DataFrame, keys: list[str] = SERIES, ts: str = "timestamp",
-                 value: str = "meter_reading", chunk_hours: int = 24) -> DataFrame:
+                 value: str = "meter_reading", chunk_hours: int = 24,
+                 chunk_rows: int = 1_000_000) -> DataFrame:
     """Label every row with its maximal run of equal consecutive values.
 
     Adds ``run_id`` (0-based, per series, in time order) and ``run_length``
@@ -84,14 +114,16 @@ def run_segments(df: DataFrame, keys: list[str] = SERIES, ts: str = "timestamp",
     a time gap does not end a run. The input must hold one row per
     (series, time).
 
-    Plan: rows are hash-partitioned by (series, chunk) and numbered into local
-    runs with one window; only the first and last local run of a chunk can
-    continue across an edge, so a table with one row per chunk decides the
-    merges and the lengths of the runs that span chunks. That table is joined
-    back on (series, chunk), which the rows are already partitioned by.
+    Plan: each series is cut into time chunks of at most ``chunk_hours``,
+    narrower for dense series (see ``chunk_widths``). Rows are
+    hash-partitioned by (series, chunk) and numbered into local runs with one
+    window; only the first and last local run of a chunk can continue across
+    an edge, so a table with one row per chunk decides the merges and the
+    lengths of the runs that span chunks. That table is joined back on
+    (series, chunk), which the rows are already partitioned by.
     """
     cw = keys + ["_chunk"]
-    rows = _with_chunk(df, ts, chunk_hours).repartition(*cw)
+    rows = _with_chunk(df, keys, ts, chunk_hours, chunk_rows).repartition(*cw)
     w = Window.partitionBy(*cw).orderBy(ts)
     v = F.col(value)
     prev = F.lag(value).over(w)
@@ -157,12 +189,12 @@ def run_segments(df: DataFrame, keys: list[str] = SERIES, ts: str = "timestamp",
 
 def constant_runs(df: DataFrame, keys: list[str] = SERIES, ts: str = "timestamp",
                   value: str = "meter_reading", min_rows: int = 2,
-                  chunk_hours: int = 24) -> DataFrame:
+                  chunk_hours: int = 24, chunk_rows: int = 1_000_000) -> DataFrame:
     """Maximal runs of at least ``min_rows`` equal consecutive non-NULL values.
 
     One row per run: ``run_start``, ``run_end``, ``run_length`` and ``value``.
     """
-    seg = run_segments(df.select(*keys, ts, value), keys, ts, value, chunk_hours)
+    seg = run_segments(df.select(*keys, ts, value), keys, ts, value, chunk_hours, chunk_rows)
     return (seg.filter(F.col(value).isNotNull() & (F.col("run_length") >= min_rows))
             .groupBy(*keys, "run_id")
             .agg(F.min(ts).alias("run_start"), F.max(ts).alias("run_end"),
@@ -172,13 +204,14 @@ def constant_runs(df: DataFrame, keys: list[str] = SERIES, ts: str = "timestamp"
 
 def flag_runs(df: DataFrame, thresholds: DataFrame, keys: list[str] = SERIES,
               ts: str = "timestamp", value: str = "meter_reading",
-              flag: str = "run_flag", chunk_hours: int = 24) -> DataFrame:
+              flag: str = "run_flag", chunk_hours: int = 24,
+              chunk_rows: int = 1_000_000) -> DataFrame:
     """Add ``flag`` = 1 to rows of a run strictly longer than the series' threshold.
 
     ``thresholds`` holds ``run_threshold`` per series (see ``run_thresholds``).
     Series without a threshold and NULL values get 0.
     """
-    seg = run_segments(df, keys, ts, value, chunk_hours)
+    seg = run_segments(df, keys, ts, value, chunk_hours, chunk_rows)
     th = thresholds.select(*keys, "run_threshold")
     hit = F.col(value).isNotNull() & (F.col("run_length") > F.col("run_threshold"))
     return (seg.join(th, keys, "left")
@@ -236,7 +269,8 @@ def exclude_before_zero_date(df: DataFrame, zero_dates: DataFrame, target_meter:
 # --------------------------------------------------------------------------
 
 def flag_readings(readings: DataFrame, rules: DataFrame, buildings: DataFrame,
-                  sites: DataFrame, chunk_hours: int = 24) -> DataFrame:
+                  sites: DataFrame, chunk_hours: int = 24,
+                  chunk_rows: int = 1_000_000) -> DataFrame:
     """Add ``zero_flag``, ``bound_flag`` and ``run_flag`` to deduplicated readings.
 
     Runs are found on the whole series, except in series whose run rules say
@@ -253,7 +287,8 @@ def flag_readings(readings: DataFrame, rules: DataFrame, buildings: DataFrame,
     # (memory, then disk; lost blocks are recomputed from lineage).
     flagged = flagged.withColumn("_removed", removed).drop("after_bounds").persist(
         StorageLevel.MEMORY_AND_DISK)
-    kept = flag_runs(flagged.filter(~F.col("_removed")), th, chunk_hours=chunk_hours)
+    kept = flag_runs(flagged.filter(~F.col("_removed")), th, chunk_hours=chunk_hours,
+                     chunk_rows=chunk_rows)
     dropped = (flagged.filter(F.col("_removed"))
                .withColumn("run_flag", F.lit(0)))
     return kept.unionByName(dropped).drop("_removed")

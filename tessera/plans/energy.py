@@ -222,6 +222,7 @@ FEATURES = ["site_id", "primary_use_code", "square_feet_log", *MODEL_WEATHER,
 
 
 def training_features(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned readings with model features and the log target."""
     clean = flagged_readings(spark, root).filter(~any_flag("zero_flag", "bound_flag", "run_flag"))
     out = model_features(clean.select(*READING_KEY, "meter_reading"),
                          read_table(spark, root, "buildings"), _weather(spark, root),

@@ -50,6 +50,7 @@ LASSO_ALPHA = 0.0005
 
 
 def homes(spark: SparkSession, root: str) -> DataFrame:
+    """The raw home listings."""
     return read_table(spark, root, "homes")
 
 

@@ -16,6 +16,7 @@ from tessera.sources.tables import read_table
 
 
 def photos(spark: SparkSession, root: str) -> DataFrame:
+    """The raw photo table."""
     return read_table(spark, root, "plant_photos")
 
 

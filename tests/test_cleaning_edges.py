@@ -54,6 +54,29 @@ def test_runs_stitch_across_many_chunks(spark):
         assert lengths == [3] * 3 + [100] * 100 + [1]
 
 
+def test_dense_series_get_narrow_chunks_and_same_runs(spark):
+    # Readings every 10 seconds (360 per hour); a 2-row chunk target cuts them
+    # into 20-second chunks, while a sparse series keeps whole-day chunks.
+    values = [1.0] * 50 + [2.0] * 700 + [None] + [2.0] * 40 + [3.0] * 9
+    dense = series(spark, values, hours_apart=10 / 3600)
+    sparse = spark.createDataFrame(
+        [(2, 0, dt.datetime(2025, 1, 1) + dt.timedelta(hours=i), 4.0) for i in range(30)], SCHEMA)
+    both = dense.unionByName(sparse)
+    widths = {(r.building_id, r.meter): r._width
+              for r in C.chunk_widths(both, C.SERIES, "timestamp", 24, 2).collect()}
+    assert widths[(1, 0)] == 20_000_000
+    assert widths[(2, 0)] == 2 * C.HOUR_MICROS
+    wide = C.chunk_widths(both, C.SERIES, "timestamp", 24, 10**6).collect()
+    assert {r._width for r in wide} == {24 * C.HOUR_MICROS}
+    for rows_per_chunk in (2, 7, 10**6):
+        seg = C.run_segments(both, chunk_rows=rows_per_chunk)
+        got = [(r.building_id, r.run_id, r.run_length)
+               for r in seg.orderBy("building_id", "timestamp").collect()]
+        expected = ([(1, 0, 50)] * 50 + [(1, 1, 700)] * 700 + [(1, 2, 1)]
+                    + [(1, 3, 40)] * 40 + [(1, 4, 9)] * 9 + [(2, 0, 30)] * 30)
+        assert got == expected
+
+
 def test_smallest_threshold_decides(spark):
     df = series(spark, [4.0, 4.0, 4.0, 4.0])
     th = C.run_thresholds(rules(spark, dict(min_length=10), dict(min_length=3)))
