@@ -95,18 +95,18 @@ def chunk_widths(df: DataFrame, keys: list[str], ts: str, chunk_hours: int,
     return busiest.select(*keys, F.least(full, narrow).alias("_width"))
 
 
-def _with_chunk(df: DataFrame, keys: list[str], ts: str, chunk_hours: int,
-                chunk_rows: int) -> DataFrame:
-    micros = F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, `{ts}`)")
-    widths = chunk_widths(df, keys, ts, chunk_hours, chunk_rows)
-    return (df.join(widths, keys)
-            .withColumn("_chunk", F.floor(micros / F.col("_width")))
+def _with_chunk(df: DataFrame, keys: list[str], ts: str, widths: DataFrame) -> DataFrame:
+    # Integer division keeps chunk numbers monotone in time, which is all the
+    # stitching needs; series missing from ``widths`` get day-long chunks.
+    micros = f"timestampdiff(MICROSECOND, {EPOCH}, `{ts}`)"
+    return (df.join(widths.select(*keys, "_width"), keys, "left")
+            .withColumn("_chunk", F.expr(f"{micros} div coalesce(_width, {24 * HOUR_MICROS})"))
             .drop("_width"))
 
 
 def run_segments(df: DataFrame, keys: list[str] = SERIES, ts: str = "timestamp",
                  value: str = "meter_reading", chunk_hours: int = 24,
-                 chunk_rows: int = 1_000_000) -> DataFrame:
+                 chunk_rows: int = 1_000_000, widths: DataFrame | None = None) -> DataFrame:
     """Label every row with its maximal run of equal consecutive values.
 
     Adds ``run_id`` (0-based, per series, in time order) and ``run_length``
@@ -121,9 +121,15 @@ def run_segments(df: DataFrame, keys: list[str] = SERIES, ts: str = "timestamp",
     an edge, so a table with one row per chunk decides the merges and the
     lengths of the runs that span chunks. That table is joined back on
     (series, chunk), which the rows are already partitioned by.
+
+    ``widths`` (from ``chunk_widths``) may be computed from any superset of
+    the rows, such as the raw readings before deduplication: widths only size
+    the chunks and never change the result.
     """
     cw = keys + ["_chunk"]
-    rows = _with_chunk(df, keys, ts, chunk_hours, chunk_rows).repartition(*cw)
+    if widths is None:
+        widths = chunk_widths(df, keys, ts, chunk_hours, chunk_rows)
+    rows = _with_chunk(df, keys, ts, widths).repartition(*cw)
     w = Window.partitionBy(*cw).orderBy(ts)
     v = F.col(value)
     prev = F.lag(value).over(w)
@@ -189,12 +195,14 @@ def run_segments(df: DataFrame, keys: list[str] = SERIES, ts: str = "timestamp",
 
 def constant_runs(df: DataFrame, keys: list[str] = SERIES, ts: str = "timestamp",
                   value: str = "meter_reading", min_rows: int = 2,
-                  chunk_hours: int = 24, chunk_rows: int = 1_000_000) -> DataFrame:
+                  chunk_hours: int = 24, chunk_rows: int = 1_000_000,
+                  widths: DataFrame | None = None) -> DataFrame:
     """Maximal runs of at least ``min_rows`` equal consecutive non-NULL values.
 
     One row per run: ``run_start``, ``run_end``, ``run_length`` and ``value``.
     """
-    seg = run_segments(df.select(*keys, ts, value), keys, ts, value, chunk_hours, chunk_rows)
+    seg = run_segments(df.select(*keys, ts, value), keys, ts, value, chunk_hours, chunk_rows,
+                       widths)
     return (seg.filter(F.col(value).isNotNull() & (F.col("run_length") >= min_rows))
             .groupBy(*keys, "run_id")
             .agg(F.min(ts).alias("run_start"), F.max(ts).alias("run_end"),
@@ -205,13 +213,13 @@ def constant_runs(df: DataFrame, keys: list[str] = SERIES, ts: str = "timestamp"
 def flag_runs(df: DataFrame, thresholds: DataFrame, keys: list[str] = SERIES,
               ts: str = "timestamp", value: str = "meter_reading",
               flag: str = "run_flag", chunk_hours: int = 24,
-              chunk_rows: int = 1_000_000) -> DataFrame:
+              chunk_rows: int = 1_000_000, widths: DataFrame | None = None) -> DataFrame:
     """Add ``flag`` = 1 to rows of a run strictly longer than the series' threshold.
 
     ``thresholds`` holds ``run_threshold`` per series (see ``run_thresholds``).
     Series without a threshold and NULL values get 0.
     """
-    seg = run_segments(df, keys, ts, value, chunk_hours, chunk_rows)
+    seg = run_segments(df, keys, ts, value, chunk_hours, chunk_rows, widths)
     th = thresholds.select(*keys, "run_threshold")
     hit = F.col(value).isNotNull() & (F.col("run_length") > F.col("run_threshold"))
     return (seg.join(th, keys, "left")
@@ -270,7 +278,7 @@ def exclude_before_zero_date(df: DataFrame, zero_dates: DataFrame, target_meter:
 
 def flag_readings(readings: DataFrame, rules: DataFrame, buildings: DataFrame,
                   sites: DataFrame, chunk_hours: int = 24,
-                  chunk_rows: int = 1_000_000) -> DataFrame:
+                  chunk_rows: int = 1_000_000, widths: DataFrame | None = None) -> DataFrame:
     """Add ``zero_flag``, ``bound_flag`` and ``run_flag`` to deduplicated readings.
 
     Runs are found on the whole series, except in series whose run rules say
@@ -288,7 +296,7 @@ def flag_readings(readings: DataFrame, rules: DataFrame, buildings: DataFrame,
     flagged = flagged.withColumn("_removed", removed).drop("after_bounds").persist(
         StorageLevel.MEMORY_AND_DISK)
     kept = flag_runs(flagged.filter(~F.col("_removed")), th, chunk_hours=chunk_hours,
-                     chunk_rows=chunk_rows)
+                     chunk_rows=chunk_rows, widths=widths)
     dropped = (flagged.filter(F.col("_removed"))
                .withColumn("run_flag", F.lit(0)))
     return kept.unionByName(dropped).drop("_removed")

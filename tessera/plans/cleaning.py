@@ -22,12 +22,24 @@ def current_readings(spark: SparkSession, root: str) -> DataFrame:
     return latest_readings(read_table(spark, root, "meter_readings")).drop("received_at")
 
 
+def run_chunk_widths(spark: SparkSession, root: str) -> DataFrame:
+    """Chunk widths for run detection, counted on the raw readings.
+
+    Counting before deduplication needs only the key columns and a map-side
+    combined aggregate, with no shuffle of whole rows; repeats can only make
+    chunks narrower, which never changes a result.
+    """
+    return C.chunk_widths(read_table(spark, root, "meter_readings"), SERIES, "timestamp",
+                          24, 1_000_000)
+
+
 def flagged_readings(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated readings with zero, bound and run flags."""
     return C.flag_readings(current_readings(spark, root),
                            read_table(spark, root, "cleaning_rules"),
                            read_table(spark, root, "buildings"),
-                           read_table(spark, root, "sites"))
+                           read_table(spark, root, "sites"),
+                           widths=run_chunk_widths(spark, root))
 
 
 def flag_bound_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -39,14 +51,14 @@ def flag_bound_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def constant_runs(spark: SparkSession, root: str) -> DataFrame:
     """Every maximal run of two or more equal consecutive readings per series."""
-    runs = C.constant_runs(current_readings(spark, root))
+    runs = C.constant_runs(current_readings(spark, root), widths=run_chunk_widths(spark, root))
     return runs.select(*SERIES, "run_start", "run_end", "run_length", "value")
 
 
 def flag_constant_runs(spark: SparkSession, root: str) -> DataFrame:
     """Readings in runs longer than their series' smallest run threshold (whole series)."""
     th = C.run_thresholds(read_table(spark, root, "cleaning_rules"))
-    flagged = C.flag_runs(current_readings(spark, root), th)
+    flagged = C.flag_runs(current_readings(spark, root), th, widths=run_chunk_widths(spark, root))
     return flagged.select(*READING_KEY, "run_flag")
 
 
