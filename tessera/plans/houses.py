@@ -16,6 +16,7 @@ from tessera.operators import ordering as O
 from tessera.operators import preprocessing as P
 from tessera.operators import profiling as G
 from tessera.session import run_folder
+from tessera.sources import files
 from tessera.sources.tables import read_table
 
 KEY, TARGET = "id", "sale_price"
@@ -303,9 +304,8 @@ def house_price_forecast(spark: SparkSession, root: str) -> DataFrame:
         VectorAssembler(inputCols=features, outputCol="_features").transform(
             matrix.filter(~F.col("is_train"))))
     prices = score.select(F.col(KEY), F.exp("prediction").alias(TARGET))
-    prices.coalesce(1).write.option("header", True).csv(f"{folder}/prices")
-    return spark.read.option("header", True).schema("id bigint, sale_price double").csv(
-        f"{folder}/prices")
+    files.write_predictions(prices, KEY, TARGET, f"{folder}/prices")
+    return files.read_predictions(spark, f"{folder}/prices", "id bigint, sale_price double")
 
 
 def holdout_rmse(spark: SparkSession, root: str, fold_mod: int = 5) -> tuple[float, float]:
