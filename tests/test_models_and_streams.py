@@ -77,3 +77,19 @@ def test_stuck_and_bound_alert_streams_equal_batch(spark):
     assert_same(stuck, con, reference_sql("stream_stuck_meter_alerts"))
     bound = SR.stream_bound_alerts(spark, path, rules, f"{folder}/bound", max_files=1)
     assert_same(bound, con, reference_sql("stream_bound_alerts"))
+
+
+def test_training_mean_baseline_equals_per_fold_loop(spark):
+    from tessera.plans.energy_models import training_mean_baseline
+    # Uneven folds, a single-row fold, repeated targets and negative values.
+    data = [(0, 1.0), (0, 1.0), (0, 4.0), (1, -2.0), (1, 0.5), (2, 7.0),
+            (3, 0.0), (3, 0.0), (3, 3.5), (3, 1.25)]
+    got = {r.fold: r.baseline_rmse
+           for r in training_mean_baseline(spark.createDataFrame(data, "fold int, target double"))
+           .collect()}
+    arr = np.array(data)
+    assert set(got) == {0, 1, 2, 3}
+    for f in got:
+        mean = arr[arr[:, 0] != f, 1].mean()
+        held = arr[arr[:, 0] == f, 1]
+        assert np.isclose(got[f], np.sqrt(((held - mean) ** 2).mean()))
