@@ -44,7 +44,7 @@ def mix(h: np.ndarray, seed: int = 0) -> np.ndarray:
     return h
 
 
-def _spans(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+def span_hashes(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """A hash of values[start:stop] for each span, whatever its place."""
     n = len(values)
     sums = np.zeros(n + 1, np.uint64)
@@ -107,7 +107,7 @@ class Words:
         if len(self) < width:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         at = np.flatnonzero(self.text[width - 1:] == self.text[: len(self) - width + 1])
-        return at, _spans(hashes, at, at + width)
+        return at, span_hashes(hashes, at, at + width)
 
 
 def in_batches(batches, size: int = 4 << 20, rows: int = 60_000):
