@@ -81,9 +81,13 @@ def _decode_block(words: np.ndarray, n: int, entry_of: np.ndarray, share: np.nda
 
 
 def encode(ids: np.ndarray) -> bytes:
-    """Code unsigned 32-bit ids (at least one) as a segment."""
+    """Code ids (at least one) as a segment; working memory grows with the largest id."""
     ids = np.ascontiguousarray(ids, "<u4")
-    symbols, entries, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts).astype("<u4")
+    place = np.zeros(len(counts), np.int32)
+    place[symbols] = np.arange(len(symbols))
+    entries, counts = place[ids], counts[symbols]
     scale = max(12, min(24, int(len(symbols)).bit_length() + 4))
     share = _shares(counts, scale)
     begin = np.cumsum(share) - share

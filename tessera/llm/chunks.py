@@ -26,21 +26,27 @@ CHUNKS_PER_GROUP = 4
 QUESTIONS = "bucket long, chunk long, keys binary, notes binary, about binary"
 
 
-def store_chunks(docs: DataFrame, size: int = CHUNK) -> DataFrame:
-    """Store rows in chunks of about ``size`` bytes below the shared folder: (chunk, data)."""
+def in_chunks(docs: DataFrame, size: int = CHUNK, level: int = 1) -> DataFrame:
+    """Rows in chunks of about ``size`` bytes: (chunk, data). Chunks differ from run to run."""
     ship_package(docs.sparkSession)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         for place, table in enumerate(in_batches(batches, size)):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            packed = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=level))
+            with pa.ipc.new_stream(sink, table.schema, options=packed) as out:
                 out.write_table(table)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part << 32 | place]), pa.array([sink.getvalue().to_pybytes()])], ["chunk", "data"])
 
+    return docs.mapInArrow(gather, "chunk long, data binary")
+
+
+def store_chunks(docs: DataFrame) -> DataFrame:
+    """Rows in chunks that stay the same, stored below the shared folder."""
     path = run_folder(docs.sparkSession, "chunks")
-    docs.mapInArrow(gather, "chunk long, data binary").write.parquet(path, compression="none")
+    in_chunks(docs, level=6).write.parquet(path, compression="none")
     return docs.sparkSession.read.parquet(path)
 
 

@@ -20,9 +20,36 @@ from pyspark.sql import SparkSession
 
 from tessera.session import ship_package
 
-_PIECE = re.compile(r"[\t-\r ]*[A-Za-z]++(?=[\t-\r .,]|\Z)|[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
-_PLAIN_WORD = re.compile(" ?[A-Za-z]+")
-_OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0 ᠎ -​    ⁠　﻿]")
+_PIECE = re.compile(r"[\t-\r ]*[A-Za-z]++(?=[\t-\r .,]|\Z)|[\t-\r ]*[^\t-\r ]+|[\t-\r ]+").findall
+_PLAIN_WORD = re.compile(" ?[A-Za-z]+").fullmatch
+_OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0 ᠎ -​    ⁠　﻿]").search
+
+
+class _Known(dict):
+    """Ids of the pieces met so far; a new piece is encoded when it is first looked up."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.encode = tokenizer.encode
+        self.tokenize = tokenizer.model.tokenize
+        # How the model sees a word at the start of a text, and after a space.
+        self.start, self.after_space = (self._as_seen(tokenizer, first + "Ab") for first in ("", " "))
+
+    @staticmethod
+    def _as_seen(tokenizer, text: str) -> tuple[str, bool]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        seen = tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
+        return seen[:-2], seen.endswith("ab")
+
+    def __missing__(self, piece: str) -> bytes:
+        if _PLAIN_WORD(piece):
+            mark, lower = self.after_space if piece[0] == " " else self.start
+            word = piece.lstrip(" ")
+            ids = [t.id for t in self.tokenize(mark + (word.lower() if lower else word))]
+        else:
+            ids = self.encode(piece, add_special_tokens=False).ids
+        self[piece] = found = array("I", ids).tobytes()
+        return found
 
 
 class Encoder:
@@ -36,37 +63,18 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(source)
-        self.tokenizer.encode_special_tokens = True
+        tokenizer = Tokenizer.from_str(source)
+        tokenizer.encode_special_tokens = True
+        self.known = _Known(tokenizer)
         self.keep = keep
-        self.known: dict[str, bytes] = {}
-        # How the model sees a word after a space, and at the start of a text.
-        self.marks = {first: self._as_seen(first + "Ab") for first in ("", " ")}
-
-    def _as_seen(self, text: str) -> str:
-        normalizer = self.tokenizer.normalizer
-        text = normalizer.normalize_str(text) if normalizer else text
-        return self.tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
-
-    def _learn(self, pieces: set[str]) -> None:
-        words = [p for p in pieces if _PLAIN_WORD.fullmatch(p)]
-        others = list(pieces.difference(words))
-        for piece, found in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False)):
-            self.known[piece] = array("I", found.ids).tobytes()
-        model = self.tokenizer.model
-        for piece in words:
-            seen = self.marks[" " if piece[0] == " " else ""]
-            word = seen[:-2] + (piece.lstrip(" ") if seen.endswith("Ab") else piece.lstrip(" ").lower())
-            self.known[piece] = array("I", [t.id for t in model.tokenize(word)]).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
         if len(self.known) > self.keep:
             self.known.clear()
-        pieces = [[t] if t and _OTHER_SPACE.search(t) else _PIECE.findall(t or "") for t in texts]
-        self._learn(set().union(*pieces).difference(self.known))
         ids = self.known.__getitem__
-        return [b"".join(map(ids, p)) for p in pieces]
+        return [b"".join(map(ids, _PIECE(t or "") if (t or "").isascii() or not _OTHER_SPACE(t) else [t]))
+                for t in texts]
 
 
 _encoders: dict[int, Encoder] = {}
