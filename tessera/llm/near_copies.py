@@ -7,10 +7,10 @@ are grouped into bands, and texts that agree on a whole band become candidates.
 
 Texts with equal words are first taken together. In each bucket of a band the
 others are compared with one text, not with each other, and real shingles
-decide whether the pair is at least ``SIMILAR``. Those that differ from it meet
-further texts of their bucket for as long as that finds new links. Links are
-then followed to classes, so a class holds all texts that a chain of links
-connects.
+decide whether the pair is at least ``SIMILAR``. Links are followed to classes,
+so a class holds all texts that a chain of links connects. Texts of different
+classes in a bucket then meet through further texts of the bucket for as long
+as that joins classes.
 
 Defined results for odd rows: a text without words is in a class of its own;
 one of fewer than five words is a copy only of texts with equal words; rows
@@ -180,7 +180,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, weigh: Broadcast) -> DataFrame:
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
-    """doc_id, class_id (the smallest id of its class) and n_links to the texts it was found similar to."""
+    """doc_id and class_id, the smallest id of the document's class."""
     spark = docs.sparkSession
     ship_package(spark)
     folder = run_folder(spark, "near-copies")
@@ -199,36 +199,31 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     ids = members.select(F.col("first_id").alias("doc_id")).distinct()
     texts = stored(docs.select("doc_id", "text").join(ids, "doc_id").dropDuplicates(["doc_id"]), "texts")
 
-    # First the smallest id of each bucket meets the others, then ones picked by a hash, new in each round.
-    tested = links = None
-    still = members
+    # First the smallest id of each bucket meets the others. Then texts picked by a hash, new in each
+    # round and for each bucket, meet those of other classes, until a round joins no classes.
+    classes = members.select("first_id", F.col("first_id").alias("class_id")).distinct()
     turn = 0
     while True:
         order = F.col("first_id") if turn == 0 else F.xxhash64("first_id", "bucket", F.lit(turn))
-        leaders = members.groupBy("bucket").agg(F.min_by("first_id", order).alias("leader"))
-        pairs = still.join(leaders, "bucket").filter("first_id != leader").select(
-            F.greatest("first_id", "leader").alias("a"), F.least("first_id", "leader").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, f"pairs-{turn}")
-        found = stored(_similar(pairs, texts, weigh), f"links-{turn}")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        different = pairs.join(found, ["a", "b"], "left_anti")
-        if turn and found.isEmpty() or different.isEmpty():
+        member = F.struct("first_id", "class_id")
+        known = members.join(classes, "first_id")
+        leaders = known.groupBy("bucket").agg(F.min_by(member, order).alias("leader"))
+        pairs = stored(known.join(leaders, "bucket").filter("class_id != leader.class_id").groupBy(
+            F.col("first_id").alias("a"), F.col("leader.first_id").alias("b")).agg(
+            F.first("class_id").alias("class_a"), F.first("leader.class_id").alias("class_b")), f"pairs-{turn}")
+        links = stored(_similar(pairs.select("a", "b"), texts, weigh).join(pairs, ["a", "b"]).select(
+            F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct(), f"links-{turn}")
+        if links.isEmpty():
             break
-        apart = different.select(F.explode(F.array("a", "b")).alias("first_id")).distinct()
-        still = members.join(apart, "first_id", "left_semi")
+        roots = components(links).withColumnRenamed("node", "class_id")
+        classes = stored(classes.join(roots, "class_id", "left").select(
+            "first_id", F.coalesce("root", "class_id").alias("class_id")), f"classes-{turn}")
         turn += 1
 
-    roots = components(links).withColumnRenamed("node", "first_id")
-    degree = links.select(F.explode(F.array("a", "b")).alias("first_id")).groupBy("first_id").agg(
-        F.count(F.lit(1)).alias("n_links"))
-    classes = (firsts.drop("bands").join(roots, "first_id", "left").join(degree, "first_id", "left")
-               .select("d1", "d2", F.coalesce("root", "first_id").alias("class_id"), "n_links"))
-    return signed.select("doc_id", "d1", "d2").join(classes, ["d1", "d2"], "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+    of_words = firsts.join(classes, "first_id", "left").select(
+        "d1", "d2", F.coalesce("class_id", "first_id").alias("class_id"))
+    return signed.select("doc_id", "d1", "d2").join(of_words, ["d1", "d2"], "left").select(
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
