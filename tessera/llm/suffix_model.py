@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-DEPTH = 6
+DEPTH = 5
 DISCOUNT = 0.8  # taken from the count of each string seen, for the context's suffix
 DIVERGENCE = 0.005  # nats
 _BYTE = np.uint64(8)
