@@ -26,27 +26,22 @@ CHUNKS_PER_GROUP = 4
 QUESTIONS = "bucket long, chunk long, keys binary, notes binary, about binary"
 
 
-def in_chunks(docs: DataFrame, size: int = CHUNK, level: int = 1) -> DataFrame:
-    """Rows in chunks of about ``size`` bytes: (chunk, data). Chunks differ from run to run."""
+def store_chunks(docs: DataFrame, size: int = CHUNK) -> DataFrame:
+    """Store rows in chunks of about ``size`` bytes below the shared folder: (chunk, data)."""
     ship_package(docs.sparkSession)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         for place, table in enumerate(in_batches(batches, size)):
             sink = pa.BufferOutputStream()
-            packed = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=level))
+            packed = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
             with pa.ipc.new_stream(sink, table.schema, options=packed) as out:
                 out.write_table(table)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part << 32 | place]), pa.array([sink.getvalue().to_pybytes()])], ["chunk", "data"])
 
-    return docs.mapInArrow(gather, "chunk long, data binary")
-
-
-def store_chunks(docs: DataFrame) -> DataFrame:
-    """Rows in chunks that stay the same, stored below the shared folder."""
     path = run_folder(docs.sparkSession, "chunks")
-    in_chunks(docs, level=6).write.parquet(path, compression="none")
+    docs.mapInArrow(gather, "chunk long, data binary").write.parquet(path, compression="none")
     return docs.sparkSession.read.parquet(path)
 
 
@@ -90,6 +85,15 @@ def slices(keys: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(bucket), slice(int(ends[bucket]), int(ends[bucket + 1]))
 
 
+def _rows(chunk: int, keys: np.ndarray, notes: np.ndarray | None, about: bytes,
+          cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    rows = [(bucket, chunk, pack_sorted(keys[at]), b"" if notes is None else pack(notes[at]), about)
+            for bucket, at in slices(keys, cuts)]
+    if rows:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in zip(*rows)], ["bucket", "chunk", "keys", "notes", "about"])
+
+
 def ask(chunks: DataFrame, question: Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None, bytes]],
         cuts: np.ndarray) -> DataFrame:
     """One row per chunk and group with the chunk's keys of that group.
@@ -100,16 +104,21 @@ def ask(chunks: DataFrame, question: Callable[[pa.Table], tuple[np.ndarray, np.n
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, data in zip(batch["chunk"].to_pylist(), batch["data"]):
-                keys, notes, about = question(load_chunk(data.as_py()))
-                rows = [(bucket, chunk, pack_sorted(keys[at]), b"" if notes is None else pack(notes[at]), about)
-                        for bucket, at in slices(keys, cuts)]
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c) for c in zip(*rows)], ["bucket", "chunk", "keys", "notes", "about"])
+                yield from _rows(chunk, *question(load_chunk(data.as_py())), cuts)
 
     return chunks.mapInArrow(send, QUESTIONS)
 
 
+def ask_once(docs: DataFrame, question: Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None, bytes]],
+             cuts: np.ndarray) -> DataFrame:
+    """Like ``ask``, straight from documents, where no chunk waits for an answer."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in in_batches(batches, CHUNK):
+            yield from _rows(0, *question(table), cuts)
+
+    return docs.mapInArrow(send, QUESTIONS)
+
+
 def gather_answers(answers: pa.Table, keys: np.ndarray, cuts: np.ndarray,
                    read: Callable[[bytes, int], np.ndarray], default) -> np.ndarray:
     """Line up a chunk's answers (bucket, answer) with its keys; ``default`` where a group sent none."""

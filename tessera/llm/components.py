@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tessera.session import checkpoint_root
 
 
+LINKS_PER_PART = 500_000
+
+
 def components(links: DataFrame) -> DataFrame:
     """node, root for each linked node, where root is the smallest node of its component.
 
@@ -17,18 +20,21 @@ def components(links: DataFrame) -> DataFrame:
     """
     checkpoint_root(links.sparkSession)
     larger, smaller = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    edges = links.select(larger, smaller).filter("a > b").distinct().checkpoint()
+    # Links are few beside the texts they join; tables of this many parts avoid many tiny files.
+    parts = 1 + links.count() // LINKS_PER_PART
+    edges = links.select(larger, smaller).filter("a > b").distinct().coalesce(parts).checkpoint()
     seen = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
+        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")).coalesce(parts)
         # Larger neighbours of each node hang on the smallest of its neighbours and itself.
-        large = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+        large = (both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+                 .distinct().coalesce(parts))
         # Then each node and its smaller neighbours hang on the smallest of them.
-        lowest = large.groupBy("a").agg(F.min("b").alias("root"))
+        lowest = large.groupBy("a").agg(F.min("b").alias("root")).coalesce(parts)
         edges = (large.join(lowest, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
                  .unionByName(lowest.select("a", F.col("root").alias("b")))
-                 .filter("a > b").distinct().checkpoint())
+                 .filter("a > b").distinct().coalesce(parts).checkpoint())
         state = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38)"))).first())
         if state == seen:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(

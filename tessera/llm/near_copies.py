@@ -28,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.chunks import ask, even_cuts, in_chunks, unpack, unpack_sorted
+from tessera.llm.chunks import ask_once, even_cuts, unpack, unpack_sorted
 from tessera.llm.components import components
 from tessera.llm.words import Words, in_batches, mix, span_hashes
 from tessera.session import run_folder, ship_package
@@ -36,8 +36,9 @@ from tessera.sources.tables import read_table
 
 SHINGLE = 5
 SIMILAR = 0.8
-BANDS, ROWS = 12, 4
+BANDS, ROWS = 10, 4
 GROUP_BYTES = 16 << 20
+ROWS_PER_FILE = 500_000
 #: Shingles in fewer than one document in COMMON are equally rare. So at most COMMON times the
 #: shingles of an average document have a rarity of their own, whatever the corpus.
 COMMON = 1000
@@ -70,8 +71,11 @@ class _Shingles:
         self.hashes = self.words.hashes()
         at, keys = self.words.windows(self.hashes, SHINGLE)
         text = self.words.text[at]
-        order = np.lexsort((keys, text))
-        text, keys = text[order], keys[order]
+        order = np.argsort(keys)
+        if len(texts) <= 1 << 16:  # short numbers are sorted much faster
+            text = text.astype(np.uint16)
+        order = order[np.argsort(text[order], kind="stable")]
+        text, keys = text[order].astype(np.int64), keys[order]
         new = np.ones(len(keys), bool)
         new[1:] = (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
         first = np.flatnonzero(new)
@@ -99,7 +103,7 @@ def rarity(docs: DataFrame) -> _Rarity:
         documents = np.add.reduceat(counts[order].astype(np.int64), first)
         return pa.table({"key": keys[first][documents >= least].view(np.int64), "n": documents[documents >= least]})
 
-    found = (ask(in_chunks(docs.select("text")), _document_counts, even_cuts(max(parts, size // GROUP_BYTES)))
+    found = (ask_once(docs.select("text"), _document_counts, even_cuts(max(parts, size // GROUP_BYTES)))
              .groupBy("bucket").applyInArrow(common, "key long, n long").toPandas())
     return _Rarity(found["key"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64), total)
 
@@ -113,6 +117,8 @@ def _quantiles() -> tuple[np.ndarray, np.ndarray]:
 
 _GAMMA, _LOG_GAMMA = _quantiles()
 _LOW = np.uint64((1 << 16) - 1)
+#: One multiplier per draw and one for all.
+_ODD = mix(np.arange(1, 1025, dtype=np.uint64)) | np.uint64(1)
 
 
 def sample(key: np.ndarray, weight: np.ndarray, first: np.ndarray, draws: int = BANDS * ROWS) -> np.ndarray:
@@ -122,13 +128,17 @@ def sample(key: np.ndarray, weight: np.ndarray, first: np.ndarray, draws: int =
     values mean equal draws.
     """
     out = np.empty((len(first), draws))
-    log_weight = np.log(weight)
-    for draw in range(draws):
-        bits = mix(key, draw + 11)
-        r = _GAMMA[bits & _LOW]
-        shift = ((bits >> np.uint64(16)) & _LOW) / 65536.0
-        level = np.floor(log_weight / r + shift)
-        value = _LOG_GAMMA[(bits >> np.uint64(32)) & _LOW] - r * (level - shift + 1)
+    heavy = np.flatnonzero(weight != 1)  # a weight of 1 always has level 0
+    log_weight = np.log(weight[heavy])
+    for draw, odd in enumerate(_ODD[:draws]):
+        bits = key * odd
+        bits ^= bits >> np.uint64(32)
+        bits *= _ODD[-1]
+        r = _GAMMA[bits >> np.uint64(48)]
+        shift = ((bits >> np.uint64(16)) & _LOW) * (1 / 65536)
+        left = 1 - shift
+        left[heavy] += np.floor(log_weight / r[heavy] + shift[heavy])
+        value = _LOG_GAMMA[(bits >> np.uint64(32)) & _LOW] - r * left
         out[:, draw] = np.minimum.reduceat(value, first)
     return out
 
@@ -196,12 +206,14 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     members = firsts.filter("first_id is not null").select("first_id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     members = stored(members.join(shared, "bucket"), "members")
+    parts = 1 + members.count() // ROWS_PER_FILE
     ids = members.select(F.col("first_id").alias("doc_id")).distinct()
-    texts = stored(docs.select("doc_id", "text").join(ids, "doc_id").dropDuplicates(["doc_id"]), "texts")
+    texts = stored(docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "texts")
 
     # First the smallest id of each bucket meets the others. Then texts picked by a hash, new in each
     # round and for each bucket, meet those of other classes, until a round joins no classes.
-    classes = members.select("first_id", F.col("first_id").alias("class_id")).distinct()
+    members = members.coalesce(parts)
+    classes = members.select("first_id", F.col("first_id").alias("class_id")).distinct().coalesce(parts)
     turn = 0
     while True:
         order = F.col("first_id") if turn == 0 else F.xxhash64("first_id", "bucket", F.lit(turn))
@@ -210,14 +222,14 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
         leaders = known.groupBy("bucket").agg(F.min_by(member, order).alias("leader"))
         pairs = stored(known.join(leaders, "bucket").filter("class_id != leader.class_id").groupBy(
             F.col("first_id").alias("a"), F.col("leader.first_id").alias("b")).agg(
-            F.first("class_id").alias("class_a"), F.first("leader.class_id").alias("class_b")), f"pairs-{turn}")
+            F.first("class_id").alias("class_a"), F.first("leader.class_id").alias("class_b")).coalesce(parts), f"pairs-{turn}")
         links = stored(_similar(pairs.select("a", "b"), texts, weigh).join(pairs, ["a", "b"]).select(
-            F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct(), f"links-{turn}")
+            F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct().coalesce(parts), f"links-{turn}")
         if links.isEmpty():
             break
         roots = components(links).withColumnRenamed("node", "class_id")
         classes = stored(classes.join(roots, "class_id", "left").select(
-            "first_id", F.coalesce("root", "class_id").alias("class_id")), f"classes-{turn}")
+            "first_id", F.coalesce("root", "class_id").alias("class_id")).coalesce(parts), f"classes-{turn}")
         turn += 1
 
     of_words = firsts.join(classes, "first_id", "left").select(
