@@ -77,6 +77,8 @@ def _decode_block(words: np.ndarray, n: int, entry_of: np.ndarray, share: np.nda
         taken += len(low)
         x[:len(state)] = state
         out[at:at + len(state)] = e
+    if (x != _LOW).any():  # the states must end where the encoder began
+        raise ValueError("damaged block")
     return out
 
 
