@@ -12,11 +12,11 @@ series is.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.readings import SERIES
+from tessera.session import settled
 
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -137,11 +137,10 @@ def run_segments(df: DataFrame, keys: list[str] = SERIES, ts: str = "timestamp",
     rows = rows.withColumn("_start", starts)
     rows = rows.withColumn(
         "_local", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    rows = (rows
-            .withColumn("_local_len", F.count(F.lit(1)).over(Window.partitionBy(*cw, "_local")))
-            .withColumn("_n_runs", F.max("_local").over(Window.partitionBy(*cw)))
-            .drop("_start")
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    rows = settled(
+        rows.withColumn("_local_len", F.count(F.lit(1)).over(Window.partitionBy(*cw, "_local")))
+        .withColumn("_n_runs", F.max("_local").over(Window.partitionBy(*cw)))
+        .drop("_start"))
 
     chunks = rows.groupBy(*cw).agg(
         F.max("_n_runs").alias("_n_runs"),
@@ -291,10 +290,8 @@ def flag_readings(readings: DataFrame, rules: DataFrame, buildings: DataFrame,
     th = run_thresholds(rules)
     flagged = flagged.join(th.select(*SERIES, "after_bounds"), SERIES, "left")
     removed = F.coalesce(F.col("after_bounds"), F.lit(False)) & (F.col("bound_flag") == 1)
-    # Both branches below read the bound-flagged rows: persist them once
-    # (memory, then disk; lost blocks are recomputed from lineage).
-    flagged = flagged.withColumn("_removed", removed).drop("after_bounds").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    # Both branches below read the bound-flagged rows.
+    flagged = settled(flagged.withColumn("_removed", removed).drop("after_bounds"))
     kept = flag_runs(flagged.filter(~F.col("_removed")), th, chunk_hours=chunk_hours,
                      chunk_rows=chunk_rows, widths=widths)
     dropped = (flagged.filter(F.col("_removed"))

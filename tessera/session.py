@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -69,6 +69,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, for plans that read it several times.
+
+    Unlike a cached table it is tied to this one result: a later run of the
+    same job reads its input tables afresh. The files go with the result where
+    the cluster sets ``spark.cleaner.referenceTracking.cleanCheckpoints``.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder name for one run of one job, below the shared root.
 
