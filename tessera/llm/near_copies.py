@@ -210,26 +210,31 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     ids = members.select(F.col("first_id").alias("doc_id")).distinct()
     texts = stored(docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "texts")
 
-    # First the smallest id of each bucket meets the others. Then texts picked by a hash, new in each
-    # round and for each bucket, meet those of other classes, until a round joins no classes.
+    # First each text meets one other, the smallest id of all its buckets: that links most texts of a
+    # large group at one comparison each. Then the smallest id of each bucket meets those of other
+    # classes. Then texts picked by a hash, new in each round and for each bucket, do the same, until
+    # a round joins no classes.
     members = members.coalesce(parts)
     classes = members.select("first_id", F.col("first_id").alias("class_id")).distinct().coalesce(parts)
     turn = 0
     while True:
-        order = F.col("first_id") if turn == 0 else F.xxhash64("first_id", "bucket", F.lit(turn))
+        order = F.col("first_id") if turn < 2 else F.xxhash64("first_id", "bucket", F.lit(turn))
         member = F.struct("first_id", "class_id")
         known = members.join(classes, "first_id")
         leaders = known.groupBy("bucket").agg(F.min_by(member, order).alias("leader"))
-        pairs = stored(known.join(leaders, "bucket").filter("class_id != leader.class_id").groupBy(
-            F.col("first_id").alias("a"), F.col("leader.first_id").alias("b")).agg(
+        met = known.join(leaders, "bucket").filter("class_id != leader.class_id")
+        if turn == 0:
+            met = met.groupBy("first_id").agg(F.first("class_id").alias("class_id"), F.min("leader").alias("leader"))
+        pairs = stored(met.groupBy(F.col("first_id").alias("a"), F.col("leader.first_id").alias("b")).agg(
             F.first("class_id").alias("class_a"), F.first("leader.class_id").alias("class_b")).coalesce(parts), f"pairs-{turn}")
         links = stored(_similar(pairs.select("a", "b"), texts, weigh).join(pairs, ["a", "b"]).select(
             F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct().coalesce(parts), f"links-{turn}")
-        if links.isEmpty():
+        if not links.isEmpty():
+            roots = components(links).withColumnRenamed("node", "class_id")
+            classes = stored(classes.join(roots, "class_id", "left").select(
+                "first_id", F.coalesce("root", "class_id").alias("class_id")).coalesce(parts), f"classes-{turn}")
+        elif turn > 0:
             break
-        roots = components(links).withColumnRenamed("node", "class_id")
-        classes = stored(classes.join(roots, "class_id", "left").select(
-            "first_id", F.coalesce("root", "class_id").alias("class_id")).coalesce(parts), f"classes-{turn}")
         turn += 1
 
     of_words = firsts.join(classes, "first_id", "left").select(
