@@ -9,8 +9,8 @@ Texts with equal words are first taken together. In each bucket of a band the
 others are compared with one text, not with each other, and real shingles
 decide whether the pair is at least ``SIMILAR``. Links are followed to classes,
 so a class holds all texts that a chain of links connects. Texts of different
-classes in a bucket then meet through further texts of the bucket for as long
-as that joins classes.
+classes in a bucket then meet through a few further texts of the bucket at a
+time, for as long as that joins classes there.
 
 Defined results for odd rows: a text without words is in a class of its own;
 one of fewer than five words is a copy only of texts with equal words; rows
@@ -37,6 +37,8 @@ from tessera.sources.tables import read_table
 SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 10, 4
+#: Texts that the others of a bucket are compared with in a round.
+LEADERS = 4
 GROUP_BYTES = 16 << 20
 ROWS_PER_FILE = 500_000
 #: Shingles in fewer than one document in COMMON are equally rare. So at most COMMON times the
@@ -212,29 +214,37 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
 
     # First each text meets one other, the smallest id of all its buckets: that links most texts of a
     # large group at one comparison each. Then the smallest id of each bucket meets those of other
-    # classes. Then texts picked by a hash, new in each round and for each bucket, do the same, until
-    # a round joins no classes.
-    members = members.coalesce(parts)
+    # classes. Then LEADERS texts picked by a hash, new in each round and for each bucket, do the same;
+    # a bucket takes part for as long as its texts join classes.
+    members = bucketed = members.coalesce(parts)
     classes = members.select("first_id", F.col("first_id").alias("class_id")).distinct().coalesce(parts)
     turn = 0
     while True:
-        order = F.col("first_id") if turn < 2 else F.xxhash64("first_id", "bucket", F.lit(turn))
+        orders = [F.col("first_id")] if turn < 2 else [
+            F.xxhash64("first_id", "bucket", F.lit(turn * LEADERS + i)) for i in range(LEADERS)]
         member = F.struct("first_id", "class_id")
         known = members.join(classes, "first_id")
-        leaders = known.groupBy("bucket").agg(F.min_by(member, order).alias("leader"))
+        leaders = known.groupBy("bucket").agg(
+            F.array_distinct(F.array(*[F.min_by(member, order) for order in orders])).alias("leaders")).select(
+            "bucket", F.explode("leaders").alias("leader"))
         met = known.join(leaders, "bucket").filter("class_id != leader.class_id")
         if turn == 0:
-            met = met.groupBy("first_id").agg(F.first("class_id").alias("class_id"), F.min("leader").alias("leader"))
+            met = met.groupBy("first_id").agg(F.first("class_id").alias("class_id"), F.min("leader").alias("leader"),
+                                              F.first("bucket").alias("bucket"))
         pairs = stored(met.groupBy(F.col("first_id").alias("a"), F.col("leader.first_id").alias("b")).agg(
-            F.first("class_id").alias("class_a"), F.first("leader.class_id").alias("class_b")).coalesce(parts), f"pairs-{turn}")
+            F.first("class_id").alias("class_a"), F.first("leader.class_id").alias("class_b"),
+            F.collect_set("bucket").alias("buckets")).coalesce(parts), f"pairs-{turn}")
         links = stored(_similar(pairs.select("a", "b"), texts, weigh).join(pairs, ["a", "b"]).select(
-            F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct().coalesce(parts), f"links-{turn}")
+            F.col("class_a").alias("a"), F.col("class_b").alias("b"), F.explode("buckets").alias("bucket"))
+            .distinct().coalesce(parts), f"links-{turn}")
         if not links.isEmpty():
             roots = components(links).withColumnRenamed("node", "class_id")
             classes = stored(classes.join(roots, "class_id", "left").select(
                 "first_id", F.coalesce("root", "class_id").alias("class_id")).coalesce(parts), f"classes-{turn}")
-        elif turn > 0:
+        elif turn > 1:
             break
+        if turn > 1:
+            members = bucketed.join(links.select("bucket").distinct(), "bucket", "left_semi")
         turn += 1
 
     of_words = firsts.join(classes, "first_id", "left").select(
