@@ -23,8 +23,7 @@ def components(links: DataFrame) -> DataFrame:
     # Links are few beside the texts they join; tables of this many parts avoid many tiny files.
     parts = 1 + links.count() // LINKS_PER_PART
     edges = links.select(larger, smaller).filter("a > b").distinct().coalesce(parts).checkpoint()
-    seen = None
-    while True:
+    while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")).coalesce(parts)
         # Larger neighbours of each node hang on the smallest of its neighbours and itself.
@@ -35,8 +34,11 @@ def components(links: DataFrame) -> DataFrame:
         edges = (large.join(lowest, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
                  .unionByName(lowest.select("a", F.col("root").alias("b")))
                  .filter("a > b").distinct().coalesce(parts).checkpoint())
-        state = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38)"))).first())
-        if state == seen:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-        seen = state
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on one other that itself hangs on none."""
+    nodes = edges.select("a").unionByName(edges.select(F.col("b").alias("a")).distinct())
+    return nodes.groupBy("a").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").isEmpty()
