@@ -6,11 +6,12 @@ two texts with a probability equal to their weighted Jaccard similarity; draws
 are grouped into bands, and texts that agree on a whole band become candidates.
 
 Texts with equal words are first taken together. In each bucket of a band the
-others are compared with one text, not with each other, and real shingles
-decide whether the pair is at least ``SIMILAR``. Links are followed to classes,
-so a class holds all texts that a chain of links connects. Texts of different
-classes in a bucket then meet through further texts of the bucket for as long
-as that joins classes.
+others meet a few texts, not each other. Sketches of the samples tell which of
+them may be near copies, and real shingles decide whether the likeliest pair
+is at least ``SIMILAR``. Links are followed to classes, so a class holds all
+texts that a chain of links connects. Texts of different classes in a bucket
+then meet through further texts of the bucket for as long as that joins classes
+there, so two similar texts stay apart if no chain of such meetings links them.
 
 Defined results for odd rows: a text without words is in a class of its own;
 one of fewer than five words is a copy only of texts with equal words; rows
@@ -21,11 +22,12 @@ the first of a class while another id is; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.chunks import ask_once, even_cuts, unpack, unpack_sorted
@@ -37,6 +39,13 @@ from tessera.sources.tables import read_table
 SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 10, 4
+#: Texts of a bucket that the others meet in a round.
+LEADERS = 64
+#: Bits kept of each sample in a text's sketch.
+PLANES = 4
+#: Samples that must agree before shingles are compared. Of pairs with a similarity of SIMILAR,
+#: fewer than one in 50,000 agree in fewer.
+LIKELY = 20
 GROUP_BYTES = 16 << 20
 ROWS_PER_FILE = 500_000
 #: Shingles in fewer than one document in COMMON are equally rare. So at most COMMON times the
@@ -144,7 +153,12 @@ def sample(key: np.ndarray, weight: np.ndarray, first: np.ndarray, draws: int =
 
 
 def _signatures(docs: DataFrame, weigh: Broadcast) -> DataFrame:
-    """doc_id, a 128-bit hash of the words (null without words) and the bands (null for short texts)."""
+    """doc_id, a 128-bit hash of the words (null without words), bands and sketch (null for short texts).
+
+    Number i of a sketch holds bit i of every sample.
+    """
+    places = np.uint64(1) << np.arange(BANDS * ROWS, dtype=np.uint64)
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in in_batches(batches, 1 << 20):
             s = _Shingles(table["text"].combine_chunks())
@@ -154,19 +168,30 @@ def _signatures(docs: DataFrame, weigh: Broadcast) -> DataFrame:
                        for h in (s.hashes, mix(s.hashes, 5))]
             starts = np.flatnonzero(np.diff(s.text, prepend=-1))
             bands: list = [None] * n
+            sketches: list = [None] * n
             if len(starts):
                 drawn = sample(s.key, s.count * weigh.value(s.key), starts).view(np.uint64)
                 whole = np.zeros((len(starts), BANDS), np.uint64)
                 for row in range(ROWS):
                     whole = mix(whole ^ drawn[:, row::ROWS], row + 1)
                 whole = mix(whole ^ np.arange(BANDS, dtype=np.uint64), 9).view(np.int64)
-                for i, values in zip(s.text[starts], whole):
-                    bands[i] = values
+                bits = mix(drawn, 3)
+                planes = np.stack([(bits >> np.uint64(i) & np.uint64(1)) @ places for i in range(PLANES)], 1)
+                for i, values, sketch in zip(s.text[starts], whole, planes.view(np.int64)):
+                    bands[i], sketches[i] = values, sketch
             yield pa.RecordBatch.from_arrays(
-                [table["doc_id"].combine_chunks(), *digests, pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "d1", "d2", "bands"])
+                [table["doc_id"].combine_chunks(), *digests,
+                 *(pa.array(c, pa.list_(pa.int64())) for c in (bands, sketches))],
+                ["doc_id", "d1", "d2", "bands", "sketch"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        sign, "doc_id long, d1 long, d2 long, bands array<long>, sketch array<long>")
+
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, d1 long, d2 long, bands array<long>")
+def _agreeing(a: Column, b: Column) -> Column:
+    """Number of samples that agree in two sketches."""
+    differ = reduce(Column.bitwiseOR, [a[i].bitwiseXOR(b[i]) for i in range(PLANES)])
+    return F.lit(BANDS * ROWS) - F.bit_count(differ)
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, weigh: Broadcast) -> DataFrame:
@@ -202,7 +227,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     weigh = spark.sparkContext.broadcast(rarity(docs))
     signed = stored(_signatures(docs, weigh), "signatures")
     firsts = stored(signed.filter("d1 is not null").groupBy("d1", "d2").agg(
-        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "firsts")
+        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "firsts")
     members = firsts.filter("first_id is not null").select("first_id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     members = stored(members.join(shared, "bucket"), "members")
@@ -211,29 +236,43 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     texts = stored(docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "texts")
 
     # First each text meets one other, the smallest id of all its buckets: that links most texts of a
-    # large group at one comparison each. Then the smallest id of each bucket meets those of other
-    # classes. Then texts picked by a hash, new in each round and for each bucket, do the same, until
-    # a round joins no classes.
+    # large group at one comparison each. Then LEADERS texts of each bucket, picked by a hash that is new
+    # in each round, do the same: in each of its buckets a text is compared with the leader of another class
+    # whose sketch agrees most. From then on a bucket takes part for as long as its texts join classes, so
+    # the work follows the number of texts and not the number of rounds.
     members = members.coalesce(parts)
-    classes = members.select("first_id", F.col("first_id").alias("class_id")).distinct().coalesce(parts)
+    classes = stored(firsts.join(members.select("first_id").distinct(), "first_id", "left_semi").select(
+        "first_id", F.col("first_id").alias("class_id"), "sketch").coalesce(parts), "classes")
     turn = 0
     while True:
-        order = F.col("first_id") if turn < 2 else F.xxhash64("first_id", "bucket", F.lit(turn))
-        member = F.struct("first_id", "class_id")
+        slots, order = (1, F.col("first_id")) if turn == 0 else (LEADERS, F.xxhash64("first_id", F.lit(turn)))
         known = members.join(classes, "first_id")
-        leaders = known.groupBy("bucket").agg(F.min_by(member, order).alias("leader"))
-        met = known.join(leaders, "bucket").filter("class_id != leader.class_id")
+        leaders = (known.groupBy("bucket", F.pmod(F.xxhash64(order), F.lit(slots)).alias("slot"))
+                   .agg(F.min_by(F.struct("first_id", "class_id", "sketch"), order).alias("leader"),
+                        F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+                   .groupBy("bucket").agg(F.collect_list("leader").alias("leaders"),
+                                          F.min("low").alias("low"), F.max("high").alias("high"))
+                   .filter("low < high").select("bucket", "leaders"))
+        likeliest = F.array_max(F.transform("leaders", lambda leader: F.struct(
+            F.when(leader["class_id"] != F.col("class_id"), _agreeing(leader["sketch"], F.col("sketch"))).alias("agree"),
+            leader["first_id"].alias("b"), leader["class_id"].alias("class_b"))))
+        met = (known.join(leaders, "bucket").select("bucket", F.col("first_id").alias("a"),
+                                                    F.col("class_id").alias("class_a"), likeliest.alias("met"))
+               .filter(F.col("met.agree") >= LIKELY).select("bucket", "a", "met.b", "class_a", "met.class_b"))
         if turn == 0:
-            met = met.groupBy("first_id").agg(F.first("class_id").alias("class_id"), F.min("leader").alias("leader"))
-        pairs = stored(met.groupBy(F.col("first_id").alias("a"), F.col("leader.first_id").alias("b")).agg(
-            F.first("class_id").alias("class_a"), F.first("leader.class_id").alias("class_b")).coalesce(parts), f"pairs-{turn}")
+            met = met.groupBy("a").agg(F.min(F.struct("b", "class_a", "class_b", "bucket")).alias("met")).select("a", "met.*")
+        pairs = stored(met.groupBy("a", "b", "class_a", "class_b").agg(F.collect_set("bucket").alias("buckets"))
+                       .coalesce(parts), f"pairs-{turn}")
         links = stored(_similar(pairs.select("a", "b"), texts, weigh).join(pairs, ["a", "b"]).select(
-            F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct().coalesce(parts), f"links-{turn}")
+            F.col("class_a").alias("a"), F.col("class_b").alias("b"), "buckets").coalesce(parts), f"links-{turn}")
+        if turn:
+            joined = links.select(F.explode("buckets").alias("bucket")).distinct()
+            members = stored(members.join(joined, "bucket", "left_semi").coalesce(parts), f"members-{turn}")
         if not links.isEmpty():
             roots = components(links).withColumnRenamed("node", "class_id")
             classes = stored(classes.join(roots, "class_id", "left").select(
-                "first_id", F.coalesce("root", "class_id").alias("class_id")).coalesce(parts), f"classes-{turn}")
-        elif turn > 1:
+                "first_id", F.coalesce("root", "class_id").alias("class_id"), "sketch").coalesce(parts), f"classes-{turn}")
+        elif turn:
             break
         turn += 1
 
