@@ -5,11 +5,11 @@ words of the training documents, joined by single spaces and ended by a line
 feed. Beside it stands a simple baseline: how frequent each word is in the
 training documents.
 
-Strings of bytes are counted in all training documents. Those that make up
-less than one part in ``SHARE`` of the training text, or occur fewer than
-``FEWEST`` times, are left to shorter contexts, so the tree has a bounded size for any corpus. Word counts have no
-such bound; they stay distributed, and each chunk of documents asks for the
-counts of its own words.
+The tree grows with the corpus, and so do the word counts. Both stay
+distributed, and each chunk of documents asks for what its own strings and
+words need. Strings are dealt out by the ``TOP`` bytes before their last one,
+nearest first, so a group has all that follows its contexts and grows that part
+of the tree. Only the tree of shorter contexts is known to all groups.
 
 Defined results for odd rows: a null or blank text consists of its end alone;
 rows that repeat a document are counted and scored once each; a null id counts
@@ -31,8 +31,8 @@ from tessera.llm.words import Words
 from tessera.session import run_folder, ship_package
 from tessera.sources.tables import read_table
 
-SHARE = 1 << 21
-FEWEST = 3
+TOP = 4
+PLANNING_CHUNKS = 32
 END_WORD = np.uint64(0x5DEECE66D1234567)
 _SPREAD = 0x9E3779B97F4A7C15  # odd, so multiplying by it can be undone
 _GATHER = np.uint64(pow(_SPREAD, -1, 1 << 64))
@@ -72,20 +72,25 @@ def _count_words(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, bytes]:
     return distinct, counts.astype(np.uint32), b""
 
 
+def _turned(strings: np.ndarray, depth: int) -> np.ndarray:
+    """Strings with the bytes before the last in reverse, so that in order they follow the tree; undoes itself."""
+    before = (strings >> np.uint64(8)).byteswap() >> np.uint64(64 - 8 * depth)
+    return before << np.uint64(8) | strings & np.uint64(255)
+
+
 def _count_strings(chunk: pa.Table, depth: int) -> tuple[np.ndarray, np.ndarray, bytes]:
-    """A chunk's distinct strings of 1 to depth + 1 bytes in training texts, with counts."""
-    texts = chunk["text"].combine_chunks().filter(chunk["training"].combine_chunks())
-    if not len(texts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint32), b""
-    longest, counts = np.unique(_strings(Words(texts, lower=True), depth)[0], return_counts=True)
-    keys, totals = [], []
-    for length in range(1, depth + 2):
-        codes, at = np.unique(suffix_model.coded(longest, length), return_inverse=True)
-        keys.append(codes)
-        totals.append(np.bincount(at, counts))
-    keys = np.concatenate(keys) * np.uint64(_SPREAD)
+    """A chunk's distinct strings of depth + 1 bytes, turned, each with its count in training texts."""
+    strings, text = _strings(Words(chunk["text"].combine_chunks(), lower=True), depth)
+    keys, at = np.unique(_turned(strings, depth), return_inverse=True)
+    return keys, np.bincount(at, chunk["training"].to_numpy()[text], len(keys)).astype(np.uint32), b""
+
+
+def _count_short(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, bytes]:
+    """A chunk's distinct strings of TOP bytes, spread over all keys, each with its count in training texts."""
+    strings, counts, about = _count_strings(chunk, TOP - 1)
+    keys = _turned(strings, TOP - 1) * np.uint64(_SPREAD)
     order = np.argsort(keys)
-    return keys[order], np.concatenate(totals)[order].astype(np.uint32), b""
+    return keys[order], counts[order], about
 
 
 def _sum_group(group: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
@@ -96,19 +101,29 @@ def _sum_group(group: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarra
     return keys, distinct, np.bincount(at, counts, len(distinct)).astype(np.int64), at
 
 
-def _frequent_strings(chunks: DataFrame, groups: int, depth: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and counts of the strings that occur ``least`` times or more."""
-    def frequent(group: pa.Table) -> pa.Table:
+def _top(chunks: DataFrame, groups: int) -> list[suffix_model.Level]:
+    """The tree of contexts shorter than TOP bytes."""
+    def total(group: pa.Table) -> pa.Table:
         _, distinct, totals, _ = _sum_group(group)
-        often = totals >= least
-        codes = distinct[often] * _GATHER
-        return pa.table({"code": codes.view(np.int64), "n": totals[often]})
+        return pa.table({"string": (distinct * _GATHER).view(np.int64), "n": totals})
+
+    found = (ask(chunks, _count_short, even_cuts(groups))
+             .groupBy("bucket").applyInArrow(total, "string long, n long").toPandas())
+    return suffix_model.extend([], found["string"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64), TOP - 1)
 
-    found = (ask(chunks, lambda chunk: _count_strings(chunk, depth), even_cuts(groups))
-             .groupBy("bucket").applyInArrow(frequent, "code long, n long").toPandas())
-    codes = found["code"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(codes)
-    return codes[order], found["n"].to_numpy(np.int64)[order]
+
+def _string_cuts(chunks: DataFrame, groups: int, depth: int) -> np.ndarray:
+    """Turned strings that cut a sample into groups of like size, never between strings with the same TOP bytes."""
+    def some(batches):
+        for batch in batches:
+            for data in batch["data"]:
+                keys = _count_strings(load_chunk(data.as_py()), depth)[0]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[::1 + len(keys) // 10_000].view(np.int64))], ["key"])
+
+    seen = chunks.limit(PLANNING_CHUNKS).mapInArrow(some, "key long").toPandas()["key"].to_numpy(np.int64).view(np.uint64)
+    low = np.uint64(8 * (depth + 1 - TOP))
+    at = np.arange(1, groups) * len(seen) // groups
+    return np.unique(np.sort(seen)[at] >> low << low) if len(seen) else np.zeros(0, np.uint64)
 
 
 def _word_totals(group: pa.Table) -> pa.Table:
@@ -133,13 +148,24 @@ def score_texts(docs: DataFrame, training: Column, depth: int = suffix_model.DEP
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select("doc_id", "text", F.coalesce(training, F.lit(True)).alias("training"))
-    train_bytes = rows.filter("training").agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = store_chunks(rows)
     groups = group_count(chunks)
     cuts = even_cuts(groups)
 
-    codes, counts = _frequent_strings(chunks, groups, depth, FEWEST + train_bytes // SHARE)
-    tree = spark.sparkContext.broadcast(suffix_model.fit(codes, counts, depth))
+    top = spark.sparkContext.broadcast(_top(chunks, groups))
+    string_cuts = _string_cuts(chunks, groups, depth)
+
+    def likelihoods(group: pa.Table) -> pa.Table:
+        keys, distinct, totals, at = _sum_group(group)
+        strings = _turned(distinct, depth)
+        tree = suffix_model.extend(top.value, strings, totals, depth)
+        likely = np.log10(suffix_model.probability(tree, strings)).astype(np.float32)
+        parts = np.split(likely[at], np.cumsum([len(k) for k in keys])[:-1])
+        return pa.table({"chunk": group["chunk"], "bucket": group["bucket"],
+                         "answer": pa.array([*map(pack, parts)], pa.binary())})
+
+    of_strings = (ask(chunks, lambda chunk: _count_strings(chunk, depth), string_cuts)
+                  .groupBy("bucket").applyInArrow(likelihoods, "chunk long, bucket long, answer binary"))
 
     path = run_folder(spark, "word-counts")
     (ask(chunks, _count_words, cuts).groupBy("bucket")
@@ -154,12 +180,14 @@ def score_texts(docs: DataFrame, training: Column, depth: int = suffix_model.DEP
         words = Words(table["text"].combine_chunks(), lower=True)
         n = len(table)
         keys, at = np.unique(np.concatenate([words.hashes(), np.full(n, END_WORD)]), return_inverse=True)
-        counts = gather_answers(answers, keys, cuts, lambda data, _: unpack(data, np.int64), 0)
+        of_words = answers.filter(pa.compute.invert(answers["of_strings"]))
+        counts = gather_answers(of_words, keys, cuts, lambda data, _: unpack(data, np.int64), 0)
         text = np.concatenate([words.text, np.arange(n)])
         frequency = np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1)))
         strings, byte_text = _strings(words, depth)
-        unique, place = np.unique(strings, return_inverse=True)
-        likely = np.log10(suffix_model.probability(tree.value, unique))
+        unique, place = np.unique(_turned(strings, depth), return_inverse=True)
+        likely = gather_answers(answers.filter(answers["of_strings"]), unique, string_cuts,
+                                lambda data, _: unpack(data, np.float32), 0.0)
         return pa.table({
             "doc_id": table["doc_id"], "held_out": pa.compute.invert(table["training"]),
             "n_tokens": words.per_text + 1,
@@ -168,7 +196,9 @@ def score_texts(docs: DataFrame, training: Column, depth: int = suffix_model.DEP
             "base_score": np.bincount(text, frequency[at], n),
             "score": np.bincount(byte_text, likely[place], n)})
 
-    return (chunks.groupBy("chunk").cogroup(answers.filter("chunk is not null").groupBy("chunk"))
+    both = (answers.filter("chunk is not null").select("chunk", "bucket", "answer", F.lit(False).alias("of_strings"))
+            .unionByName(of_strings.withColumn("of_strings", F.lit(True))))
+    return (chunks.groupBy("chunk").cogroup(both.groupBy("chunk"))
             .applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                                  "base_score double, score double"))
 

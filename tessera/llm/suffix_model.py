@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 
 DEPTH = 5
+FEWEST = 3  # strings that occur less often are left to shorter contexts
 DISCOUNT = 0.8  # taken from the count of each string seen, for the context's suffix
 DIVERGENCE = 0.005  # nats
 _BYTE = np.uint64(8)
@@ -59,31 +60,28 @@ def probability(levels: list[Level], strings: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit(codes: np.ndarray, counts: np.ndarray, depth: int = DEPTH) -> list[Level]:
-    """The tree from counts of strings of 1 to depth + 1 bytes (sorted codes)."""
-    levels: list[Level] = []
-    length_of = (codes >> np.uint64(56)).astype(np.int64)
-    for length in range(depth + 1):
-        mine = length_of == length + 1
-        strings, seen = codes[mine], counts[mine].astype(np.float64)
-        raw = strings & np.uint64((1 << 56) - 1)
-        before = coded(raw >> _BYTE, length)
-        if length:
-            at, known = _find(codes, before)
-            strings, seen, raw, before, at = (x[known] for x in (strings, seen, raw, before, at))
-            whole = counts[at].astype(np.float64)
-        else:
-            whole = np.full(len(strings), seen.sum())
-        contexts, first, owner = np.unique(before, return_index=True, return_inverse=True)
-        total = whole[first]
-        shorter = probability(levels, raw)
-        kept_count = np.bincount(owner, seen, len(contexts))
-        total = np.maximum(total, kept_count)
-        rest = (total - kept_count + DISCOUNT * np.bincount(owner, minlength=len(contexts))) / total
-        unseen = np.maximum(1 - np.bincount(owner, shorter, len(contexts)), 1e-9)
-        left = rest / unseen
-        p = (seen - DISCOUNT) / total[owner]
-        divergence = np.bincount(owner, p * np.log(p / shorter), len(contexts)) + rest * np.log(left)
-        keep = (divergence >= DIVERGENCE) | (length == 0)
-        levels.append(Level(contexts[keep], left[keep], strings[keep[owner]], p[keep[owner]]))
+def grow(levels: list[Level], strings: np.ndarray, counts: np.ndarray) -> None:
+    """Add the contexts that are one byte longer, from the codes and counts of all strings that follow them."""
+    length = len(levels)
+    raw = strings & np.uint64((1 << 56) - 1)
+    contexts, owner = np.unique(coded(raw >> _BYTE, length), return_inverse=True)
+    total = np.bincount(owner, counts, len(contexts))
+    often = counts >= FEWEST
+    strings, raw, owner, seen = strings[often], raw[often], owner[often], counts[often].astype(np.float64)
+    shorter = probability(levels, raw)
+    rest = (total - np.bincount(owner, seen - DISCOUNT, len(contexts))) / total
+    left = rest / np.maximum(1 - np.bincount(owner, shorter, len(contexts)), 1e-9)
+    p = (seen - DISCOUNT) / total[owner]
+    divergence = np.bincount(owner, p * np.log(p / shorter), len(contexts)) + rest * np.log(left)
+    keep = (divergence >= DIVERGENCE) | (length == 0)
+    levels.append(Level(contexts[keep], left[keep], strings[keep[owner]], p[keep[owner]]))
+
+
+def extend(levels: list[Level], longest: np.ndarray, counts: np.ndarray, depth: int) -> list[Level]:
+    """The levels and those up to contexts of ``depth`` bytes, from distinct strings of depth + 1 bytes or more."""
+    levels = list(levels)
+    longest, counts = longest[counts > 0], counts[counts > 0]
+    while len(levels) <= depth:
+        strings, at = np.unique(coded(longest, len(levels) + 1), return_inverse=True)
+        grow(levels, strings, np.bincount(at, counts, len(strings)))
     return levels
