@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-DEPTH = 5
+DEPTH = 6
 FEWEST = 3  # strings that occur less often are left to shorter contexts
 DISCOUNT = 0.8  # taken from the count of each string seen, for the context's suffix
 DIVERGENCE = 0.005  # nats
