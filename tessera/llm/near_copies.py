@@ -6,12 +6,11 @@ two texts with a probability equal to their weighted Jaccard similarity; draws
 are grouped into bands, and texts that agree on a whole band become candidates.
 
 Texts with equal words are first taken together. In each bucket of a band the
-others meet a few texts, not each other. Sketches of the samples tell which of
-them may be near copies, and real shingles decide whether the likeliest pair
-is at least ``SIMILAR``. Links are followed to classes, so a class holds all
-texts that a chain of links connects. Texts of different classes in a bucket
-then meet through further texts of the bucket for as long as that joins classes
-there, so two similar texts stay apart if no chain of such meetings links them.
+others first meet a few texts, which links most of a large group at little
+cost. Then all texts of a bucket that are still in different classes are
+compared: sketches of the samples tell which of them may be near copies, and
+real shingles decide whether a pair is at least ``SIMILAR``. Links are followed
+to classes, so a class holds all texts that a chain of links connects.
 
 Defined results for odd rows: a text without words is in a class of its own;
 one of fewer than five words is a copy only of texts with equal words; rows
@@ -46,6 +45,8 @@ PLANES = 4
 #: Samples that must agree before shingles are compared. Of pairs with a similarity of SIMILAR,
 #: fewer than one in 50,000 agree in fewer.
 LIKELY = 20
+#: Texts of a bucket that are compared with as many others in one go.
+PIECE = 256
 GROUP_BYTES = 16 << 20
 ROWS_PER_FILE = 500_000
 #: Shingles in fewer than one document in COMMON are equally rare. So at most COMMON times the
@@ -214,6 +215,108 @@ def _similar(pairs: DataFrame, texts: DataFrame, weigh: Broadcast) -> DataFrame:
             .mapInArrow(compare, "a long, b long"))
 
 
+def _meetings(known: DataFrame, slots: int, order: Column) -> DataFrame:
+    """Pairs (a, b, class_a, class_b) of texts with the likeliest of up to ``slots`` leaders of their buckets.
+
+    With one slot, each text meets the smallest of its leaders only.
+    """
+    leaders = (known.groupBy("bucket", F.pmod(F.xxhash64(order), F.lit(slots)).alias("slot"))
+               .agg(F.min_by(F.struct("first_id", "class_id", "sketch"), order).alias("leader"),
+                    F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+               .groupBy("bucket").agg(F.collect_list("leader").alias("leaders"),
+                                      F.min("low").alias("low"), F.max("high").alias("high"))
+               .filter("low < high").select("bucket", "leaders"))
+    likeliest = F.array_max(F.transform("leaders", lambda leader: F.struct(
+        F.when(leader["class_id"] != F.col("class_id"), _agreeing(leader["sketch"], F.col("sketch"))).alias("agree"),
+        leader["first_id"].alias("b"), leader["class_id"].alias("class_b"))))
+    met = (known.join(leaders, "bucket").select(F.col("first_id").alias("a"), F.col("class_id").alias("class_a"),
+                                                likeliest.alias("met"))
+           .filter(F.col("met.agree") >= LIKELY).select("a", "met.b", "class_a", "met.class_b"))
+    if slots == 1:
+        met = met.groupBy("a").agg(F.min(F.struct("b", "class_a", "class_b")).alias("met")).select("a", "met.*")
+    return met.distinct()
+
+
+def _in_pieces(known: DataFrame) -> DataFrame:
+    """Rows (bucket, x, y, texts): pieces x and y of a bucket, which together hold each pair of its classes' texts.
+
+    Texts of the bucket's largest class need no comparison with each other, so
+    its pieces only meet those of the other texts.
+    """
+    largest = (known.groupBy("bucket", "class_id").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("bucket").agg(F.max(F.struct("n", "class_id")).alias("home"), F.sum("n").alias("n"))
+               .filter("n > home.n")
+               .select("bucket", F.col("home.class_id").alias("home"),
+                       F.ceil((F.col("n") - F.col("home.n")) / PIECE).alias("others"),
+                       F.ceil(F.col("home.n") / PIECE).alias("homes")))
+    at_home, spread = F.col("class_id") == F.col("home"), F.xxhash64("first_id")
+    piece = F.when(at_home, F.col("others") + F.pmod(spread, "homes")).otherwise(F.pmod(spread, "others"))
+    last = F.when(at_home, F.col("others")).otherwise(F.col("others") + F.col("homes")) - 1
+    return (known.join(largest, "bucket").withColumn("piece", piece)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last))).filter("piece != other")
+            .groupBy("bucket", F.least("piece", "other").alias("x"), F.greatest("piece", "other").alias("y"))
+            .agg(F.collect_list(F.struct("first_id", "class_id", "sketch")).alias("texts")))
+
+
+def _groups(lists: pa.ListArray) -> tuple[np.ndarray, list[pa.Array]]:
+    """Where each list of structs starts and the last one ends, and the fields of all their structs."""
+    return np.cumsum([0, *lists.value_lengths().to_pylist()]), lists.flatten().flatten()
+
+
+def _maybe_similar(pieces: DataFrame) -> DataFrame:
+    """The texts of each row that have a likely near copy of another class there."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in in_batches(batches):
+            ends, (first_id, class_id, sketch) = _groups(table["texts"].combine_chunks())
+            classes = class_id.to_numpy()
+            planes = sketch.flatten().to_numpy().view(np.uint64).reshape(-1, PLANES)
+            chosen = np.zeros(len(classes), bool)
+            for a, b in zip(ends[:-1], ends[1:]):
+                differ = np.zeros((b - a, b - a), np.uint64)
+                for plane in planes[a:b].T:
+                    differ |= plane[:, None] ^ plane
+                likely = np.bitwise_count(differ) <= BANDS * ROWS - LIKELY
+                chosen[a:b] = (likely & (classes[a:b, None] != classes[a:b])).any(1)
+            row = np.repeat(np.arange(len(table)), np.diff(ends))[chosen]
+            keys = table.select(["bucket", "x", "y"]).take(pa.array(row))
+            yield from (keys.append_column("first_id", first_id.filter(pa.array(chosen)))
+                        .append_column("class_id", class_id.filter(pa.array(chosen))).to_batches())
+
+    return pieces.mapInArrow(choose, "bucket long, x long, y long, first_id long, class_id long")
+
+
+def _links_left(known: DataFrame, texts: DataFrame, weigh: Broadcast) -> DataFrame:
+    """Classes a and b that hold similar texts, of all texts that share a bucket but no class."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in in_batches(batches, 2 << 20):
+            ends, (class_id, text) = _groups(table["texts"].combine_chunks())
+            classes = class_id.to_numpy()
+            s = _Shingles(text)
+            weight = s.count * weigh.value(s.key)
+            whole = np.bincount(s.text, weight, len(classes))
+            first = np.searchsorted(s.text, np.arange(len(classes) + 1))
+            links = set()
+            for a, b in zip(ends[:-1], ends[1:]):
+                mine = slice(first[a], first[b])
+                distinct, key = np.unique(s.key[mine], return_inverse=True)
+                owner, heavy = s.text[mine] - a, weight[mine]
+                names, n = np.unique(classes[a:b], return_counts=True)
+                for i in np.flatnonzero(classes[a:b] != names[n.argmax()]):
+                    own = slice(first[a + i] - first[a], first[a + i + 1] - first[a])
+                    has = np.zeros(len(distinct))
+                    has[key[own]] = heavy[own]
+                    shared = np.bincount(owner, np.minimum(heavy, has[key]), b - a)
+                    similar = shared >= SIMILAR * (whole[a:b] + whole[a + i] - shared) - 1e-9
+                    links.update((int(classes[a + i]), c) for c in np.unique(classes[a:b][similar]).tolist())
+            links = [(a, b) for a, b in links if a != b]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)] if links else
+                                             [pa.array([], pa.int64())] * 2, ["a", "b"])
+
+    return (_maybe_similar(_in_pieces(known)).join(texts.withColumnRenamed("doc_id", "first_id"), "first_id")
+            .groupBy("bucket", "x", "y").agg(F.collect_list(F.struct("class_id", "text")).alias("texts"))
+            .mapInArrow(compare, "a long, b long"))
+
+
 def near_copy_classes(docs: DataFrame) -> DataFrame:
     """doc_id and class_id, the smallest id of the document's class."""
     spark = docs.sparkSession
@@ -236,45 +339,25 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     texts = stored(docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "texts")
 
     # First each text meets one other, the smallest id of all its buckets: that links most texts of a
-    # large group at one comparison each. Then LEADERS texts of each bucket, picked by a hash that is new
-    # in each round, do the same: in each of its buckets a text is compared with the leader of another class
-    # whose sketch agrees most. From then on a bucket takes part for as long as its texts join classes, so
-    # the work follows the number of texts and not the number of rounds.
+    # large group at one comparison each. Then LEADERS texts of each bucket, picked by a hash, do the same:
+    # in each of its buckets a text is compared with the leader of another class whose sketch agrees most.
+    # At last all texts that share a bucket but still no class are compared.
     members = members.coalesce(parts)
     classes = stored(firsts.join(members.select("first_id").distinct(), "first_id", "left_semi").select(
         "first_id", F.col("first_id").alias("class_id"), "sketch").coalesce(parts), "classes")
-    turn = 0
-    while True:
-        slots, order = (1, F.col("first_id")) if turn == 0 else (LEADERS, F.xxhash64("first_id", F.lit(turn)))
+    for turn, (slots, order) in enumerate([(1, F.col("first_id")), (LEADERS, F.xxhash64("first_id")), (0, None)]):
         known = members.join(classes, "first_id")
-        leaders = (known.groupBy("bucket", F.pmod(F.xxhash64(order), F.lit(slots)).alias("slot"))
-                   .agg(F.min_by(F.struct("first_id", "class_id", "sketch"), order).alias("leader"),
-                        F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-                   .groupBy("bucket").agg(F.collect_list("leader").alias("leaders"),
-                                          F.min("low").alias("low"), F.max("high").alias("high"))
-                   .filter("low < high").select("bucket", "leaders"))
-        likeliest = F.array_max(F.transform("leaders", lambda leader: F.struct(
-            F.when(leader["class_id"] != F.col("class_id"), _agreeing(leader["sketch"], F.col("sketch"))).alias("agree"),
-            leader["first_id"].alias("b"), leader["class_id"].alias("class_b"))))
-        met = (known.join(leaders, "bucket").select("bucket", F.col("first_id").alias("a"),
-                                                    F.col("class_id").alias("class_a"), likeliest.alias("met"))
-               .filter(F.col("met.agree") >= LIKELY).select("bucket", "a", "met.b", "class_a", "met.class_b"))
-        if turn == 0:
-            met = met.groupBy("a").agg(F.min(F.struct("b", "class_a", "class_b", "bucket")).alias("met")).select("a", "met.*")
-        pairs = stored(met.groupBy("a", "b", "class_a", "class_b").agg(F.collect_set("bucket").alias("buckets"))
-                       .coalesce(parts), f"pairs-{turn}")
-        links = stored(_similar(pairs.select("a", "b"), texts, weigh).join(pairs, ["a", "b"]).select(
-            F.col("class_a").alias("a"), F.col("class_b").alias("b"), "buckets").coalesce(parts), f"links-{turn}")
-        if turn:
-            joined = links.select(F.explode("buckets").alias("bucket")).distinct()
-            members = stored(members.join(joined, "bucket", "left_semi").coalesce(parts), f"members-{turn}")
+        if slots:
+            pairs = stored(_meetings(known, slots, order).coalesce(parts), f"pairs-{turn}")
+            found = _similar(pairs.select("a", "b"), texts, weigh).join(pairs, ["a", "b"]).select(
+                F.col("class_a").alias("a"), F.col("class_b").alias("b"))
+        else:
+            found = _links_left(known, texts, weigh)
+        links = stored(found.distinct().coalesce(parts), f"links-{turn}")
         if not links.isEmpty():
             roots = components(links).withColumnRenamed("node", "class_id")
             classes = stored(classes.join(roots, "class_id", "left").select(
                 "first_id", F.coalesce("root", "class_id").alias("class_id"), "sketch").coalesce(parts), f"classes-{turn}")
-        elif turn:
-            break
-        turn += 1
 
     of_words = firsts.join(classes, "first_id", "left").select(
         "d1", "d2", F.coalesce("class_id", "first_id").alias("class_id"))
