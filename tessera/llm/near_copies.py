@@ -37,14 +37,14 @@ from tessera.sources.tables import read_table
 
 SHINGLE = 5
 SIMILAR = 0.8
-BANDS, ROWS = 10, 4
+BANDS, ROWS = 12, 4
 #: Texts of a bucket that the others meet in a round.
 LEADERS = 64
 #: Bits kept of each sample in a text's sketch.
 PLANES = 4
 #: Samples that must agree before shingles are compared. Of pairs with a similarity of SIMILAR,
 #: fewer than one in 50,000 agree in fewer.
-LIKELY = 20
+LIKELY = 26
 #: Texts of a bucket that are compared with as many others in one go.
 PIECE = 256
 GROUP_BYTES = 16 << 20
