@@ -205,9 +205,12 @@ def upsert_meter_readings(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def model_features(rows: DataFrame, buildings: DataFrame, weather: DataFrame,
-                   holidays: DataFrame) -> DataFrame:
-    """Building, weather and calendar features shared by training and scoring rows."""
-    vocab = J.label_codes(buildings, "primary_use")
+                   holidays: DataFrame, vocab: DataFrame | None = None) -> DataFrame:
+    """Building, weather and calendar features shared by training and scoring rows.
+
+    ``vocab`` holds the codes of primary use; by default those of ``buildings``.
+    """
+    vocab = J.label_codes(buildings, "primary_use") if vocab is None else vocab
     b = J.apply_codes(buildings.select("building_id", "site_id", "primary_use", "square_feet"),
                       vocab, "primary_use")
     out = rows.join(b, "building_id", "left")
@@ -238,9 +241,14 @@ def energy_training_features(spark: SparkSession, root: str) -> DataFrame:
 
 def energy_scoring_features(spark: SparkSession, root: str) -> DataFrame:
     """Every forecast request with the same features as training."""
-    req = read_table(spark, root, "forecast_requests").select(
-        "row_id", "building_id", "meter", "timestamp")
-    out = model_features(req, read_table(spark, root, "buildings"), _weather(spark, root),
-                         read_table(spark, root, "holidays"))
+    return scoring_features(spark, root, read_table(spark, root, "forecast_requests"))
+
+
+def scoring_features(spark: SparkSession, root: str, requests: DataFrame,
+                     vocab: DataFrame | None = None) -> DataFrame:
+    """Features of any requests, a stream of them too."""
+    out = model_features(requests.select("row_id", "building_id", "meter", "timestamp"),
+                         read_table(spark, root, "buildings"), _weather(spark, root),
+                         read_table(spark, root, "holidays"), vocab)
     return out.select("row_id", "building_id", "meter", *FEATURES)
 

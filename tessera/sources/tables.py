@@ -7,6 +7,7 @@ A dataset folder holds one Parquet file (or folder) per table, named
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 METER_READINGS_SCHEMA = T.StructType([
@@ -74,3 +75,16 @@ def read_table(spark: SparkSession, root: str, name: str,
     if declared and name in DECLARED:
         reader = reader.schema(DECLARED[name])
     return reader.parquet(table_path(root, name))
+
+
+def table_state(spark: SparkSession, root: str, names: list[str]) -> str:
+    """A digest of the files of some tables, by path, size and time of change.
+
+    It tells whether a result kept from these tables is still current. Only the
+    file listing is read, not the files.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([table_path(root, name) for name in names]))
+    # A sum of hashes, as files come in any order.
+    file = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(20,0)")
+    return format(int(files.agg(F.sum(file)).first()[0] or 0) % (1 << 64), "016x")
