@@ -8,6 +8,7 @@ vocabulary, which covers both so training and scoring get the same columns.
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -251,20 +252,29 @@ def house_linear_predict(spark: SparkSession, root: str) -> DataFrame:
 # The full price model
 # --------------------------------------------------------------------------
 
-def model_matrix(h: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Scaled numeric feature matrix with ``is_train`` and log ``target``; returns it and
-    its feature names.
+def home_inputs(h: DataFrame, stats: DataFrame) -> DataFrame:
+    """The model's inputs of each home, from its own fields and the fitted fill statistics."""
+    filled, _ = fill_homes(h, stats)
+    x = derive_features(filled).drop(*DROPPED)
+    x = x.withColumn("ms_sub_class", F.col("ms_sub_class").cast("string"))
+    return x.withColumns({c: P.boxcox1p(F.col(c).cast("double"), BOXCOX_LAMBDA) for c in BOXCOX_COLS})
+
+
+FITTED_SCHEMA = "kind string, column_name string, value string, feature string, median double, iqr double"
+
+
+def model_matrix(h: DataFrame) -> tuple[DataFrame, list[str], list[tuple]]:
+    """Scaled numeric feature matrix with ``is_train`` and log ``target``; returns it, its
+    feature names and the fitted statistics (rows of ``FITTED_SCHEMA``).
 
     Steps: fill; derive and drop; keep training rows under the living-area
     limit; ms_sub_class as text; Box-Cox; log target; one-hot over all rows;
     drop the outlier positions and the ms_sub_class_150 indicator; robust
     scaling of every feature from training rows.
     """
-    filled, _ = fill_homes(h)
-    x = derive_features(filled).drop(*DROPPED)
-    x = x.filter(~is_train() | (F.col("gr_liv_area") < LIVING_AREA_LIMIT))
-    x = x.withColumn("ms_sub_class", F.col("ms_sub_class").cast("string"))
-    x = x.withColumns({c: P.boxcox1p(F.col(c).cast("double"), BOXCOX_LAMBDA) for c in BOXCOX_COLS})
+    fill = P.fit_fill_stats(h.filter(is_train()), MODE_COLS, MEAN_COLS)
+    fills = fill.first().asDict()
+    x = home_inputs(h.filter(~is_train() | (F.col("gr_liv_area") < LIVING_AREA_LIMIT)), fill)
     x = x.withColumn("target", F.log(TARGET)).withColumn("is_train", is_train())
     cats = [f.name for f in x.schema.fields if f.dataType.simpleString() == "string"]
     nums = [f.name for f in x.schema.fields
@@ -277,29 +287,76 @@ def model_matrix(h: DataFrame) -> tuple[DataFrame, list[str]]:
     train = drop_outlier_positions(wide.filter("is_train"))
     wide = train.unionByName(wide.filter(~F.col("is_train")))
     features = nums + [name for _, _, name in vocab_rows]
-    stats = P.fit_robust(wide.filter("is_train"), features).collect()
-    scaled = P.robust_scale_wide(wide, [tuple(r) for r in stats])
+    stats = {c: (m, r) for c, m, r in P.fit_robust(wide.filter("is_train"), features).collect()}
+    scaled = P.robust_scale_wide(wide, [(c, *stats[c]) for c in features])
     scaled = scaled.fillna(0.0, subset=features)
-    return scaled, features
+    fitted = [("fill", c, None if v is None else str(v), None, None, None) for c, v in fills.items()]
+    fitted += [("number", c, None, c, *stats[c]) for c in nums]
+    fitted += [("indicator", c, v, name, *stats[name]) for c, v, name in vocab_rows]
+    return scaled, features, fitted
 
 
 def house_model_matrix(spark: SparkSession, root: str) -> DataFrame:
     """The scaled feature matrix and log target the price model trains and scores on."""
-    matrix, _ = model_matrix(homes(spark, root))
+    matrix, _, _ = model_matrix(homes(spark, root))
     return matrix
 
 
-def house_price_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Sale price of every unsold home from a Lasso on the full feature matrix.
+def fit_price_model(h: DataFrame, folder: str) -> tuple[DataFrame, list[str], LinearRegressionModel]:
+    """Fit the price model on the sold homes of ``h`` and save all that pricing needs.
 
-    Prices are written as a headed CSV; the model is saved for reuse.
+    ``folder``/state holds one table: the fill values, and for every feature
+    its median, range and coefficient. Returns the stored feature matrix, its
+    feature names and the fitted Lasso.
     """
-    matrix, features = model_matrix(homes(spark, root))
-    folder = run_folder(spark, "home-price-model")
+    spark = h.sparkSession
+    matrix, features, fitted = model_matrix(h)
     matrix.write.parquet(f"{folder}/matrix")
     matrix = spark.read.parquet(f"{folder}/matrix")
     model = M.fit_lasso(matrix.filter("is_train"), features, "target", LASSO_ALPHA)
-    model.write().save(f"{folder}/lasso")
+    weights = dict(zip(features, model.coefficients.toArray().tolist()))
+    state = [(*row, weights.get(row[3])) for row in fitted]
+    state.append(("intercept", None, None, None, None, None, float(model.intercept)))
+    spark.createDataFrame(state, f"{FITTED_SCHEMA}, weight double").coalesce(1).write.parquet(f"{folder}/state")
+    return matrix, features, model
+
+
+def price_homes(h: DataFrame, state: DataFrame) -> DataFrame:
+    """id and price of each home, from its own fields and a saved price model alone.
+
+    A value that is missing and has no fill counts as the median; a category
+    value that the model has not seen sets no indicator.
+    """
+    spark, rows = h.sparkSession, state.collect()  # one row per feature
+    fills = {r["column_name"]: r["value"] for r in rows if r["kind"] == "fill"}
+    types = {c: "double" if c in MEAN_COLS else "string" for c in fills}
+    fill = spark.range(1).select(*(F.lit(v).cast(types[c]).alias(c) for c, v in fills.items()))
+    score = F.lit(next(r["weight"] for r in rows if r["kind"] == "intercept"))
+    for r in rows:
+        if r["weight"] and r["feature"] and r["median"] is not None:
+            x = F.col(r["column_name"])
+            x = (x.cast("double") if r["kind"] == "number"
+                 else F.coalesce((x == r["value"]).cast("double"), F.lit(0.0)))
+            scaled = (F.nanvl(x, F.lit(None).cast("double")) - r["median"]) / r["iqr"]
+            score += F.coalesce(scaled, F.lit(0.0)) * r["weight"]
+    return home_inputs(h, fill).select(KEY, F.exp(score).alias(TARGET))
+
+
+def price_new_homes(spark: SparkSession, root: str) -> DataFrame:
+    """Prices of unsold homes from a saved model that was fitted on sold homes only."""
+    folder = run_folder(spark, "price-model")
+    fit_price_model(homes(spark, root).filter(is_train()), folder)
+    return price_homes(homes(spark, root).filter(~is_train()), spark.read.parquet(f"{folder}/state"))
+
+
+def house_price_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Sale price of every unsold home from a Lasso on the full feature matrix.
+
+    Prices are written as a headed CSV; the model and all fitted statistics
+    are saved for reuse.
+    """
+    folder = run_folder(spark, "home-price-model")
+    matrix, features, model = fit_price_model(homes(spark, root), folder)
     score = model.transform(
         VectorAssembler(inputCols=features, outputCol="_features").transform(
             matrix.filter(~F.col("is_train"))))
@@ -310,7 +367,7 @@ def house_price_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def holdout_rmse(spark: SparkSession, root: str, fold_mod: int = 5) -> tuple[float, float]:
     """Log-price RMSE of the model and of the mean, refitting on ids with id mod k != 0."""
-    matrix, features = model_matrix(homes(spark, root))
+    matrix, features, _ = model_matrix(homes(spark, root))
     train = matrix.filter("is_train")
     held = F.col(KEY) % fold_mod == 0
     model = M.fit_lasso(train.filter(~held), features, "target", LASSO_ALPHA)
@@ -320,4 +377,3 @@ def holdout_rmse(spark: SparkSession, root: str, fold_mod: int = 5) -> tuple[flo
     row = scored.select(F.sqrt(F.avg((F.col("prediction") - F.col("target")) ** 2)),
                         F.sqrt(F.avg((F.lit(mean) - F.col("target")) ** 2))).first()
     return float(row[0]), float(row[1])
-
