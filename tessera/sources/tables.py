@@ -52,7 +52,39 @@ BUTTON_PRESSES_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()),
 ])
 
-DECLARED = {
+FORECAST_REQUESTS_SCHEMA = "row_id bigint, building_id bigint, meter int, timestamp timestamp_ntz"
+
+BUILDINGS_SCHEMA = """building_id bigint, site_id bigint, primary_use string, square_feet double,
+    year_built double, floor_count double"""
+
+WEATHER_SCHEMA = """site_id bigint, timestamp timestamp_ntz, air_temperature double, cloud_coverage double,
+    dew_temperature double, precip_depth_1_hr double, sea_level_pressure double, wind_direction double,
+    wind_speed double"""
+
+HOMES_SCHEMA = """id bigint, ms_sub_class int, ms_zoning string, exterior1st string, exterior2nd string,
+    kitchen_qual string, sale_type string, functional string, lot_frontage double, lot_area int, street string,
+    alley string, utilities string, mas_vnr_type string, bsmt_qual string, bsmt_cond string,
+    bsmt_exposure string, bsmt_fin_type1 string, bsmt_fin_type2 string, electrical string, fireplace_qu string,
+    garage_type string, garage_finish string, garage_qual string, garage_cond string, pool_qc string,
+    fence string, misc_feature string, overall_qual int, overall_cond int, year_built int, year_remod_add int,
+    first_flr_sf int, second_flr_sf int, low_qual_fin_sf int, gr_liv_area int, mas_vnr_area double,
+    bsmt_fin_sf1 double, bsmt_fin_sf2 double, bsmt_unf_sf double, total_bsmt_sf double, bsmt_full_bath double,
+    bsmt_half_bath double, full_bath int, half_bath int, kitchen_abv_gr int, tot_rms_abv_grd int,
+    fireplaces int, garage_yr_blt double, garage_cars double, garage_area double, wood_deck_sf int,
+    open_porch_sf int, enclosed_porch int, three_ssn_porch int, screen_porch int, pool_area int, misc_val int,
+    mo_sold int, yr_sold int, sale_condition string, sale_price double"""
+
+PLANT_FEATURES_SCHEMA = """sample_id bigint, greenMean double, redMean double, blueMean double, PDer double,
+    PDeb double, PDvr double, PDvb double, FehOne double, FevOne double, FedOne double, FeaTwo double,
+    FehTwo double, FevTwo double, FedTwo double, month int, day int, hour int, min int, sec int, entro double,
+    contr double, energ double, dissi double, idmnc double, group int"""
+
+DECLARED: dict[str, T.StructType | str] = {
+    "forecast_requests": FORECAST_REQUESTS_SCHEMA,
+    "buildings": BUILDINGS_SCHEMA,
+    "weather": WEATHER_SCHEMA,
+    "homes": HOMES_SCHEMA,
+    "plant_features": PLANT_FEATURES_SCHEMA,
     "meter_readings": METER_READINGS_SCHEMA,
     "cleaning_rules": CLEANING_RULES_SCHEMA,
     "radio_events": RADIO_EVENTS_SCHEMA,
