@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -36,15 +37,13 @@ def test_damaged_block_is_found():
 
 
 def test_next_byte_probabilities_add_up():
-    text = b"the cat sat on the mat\n" * 20
-    grams = {}
-    for n in range(1, suffix_model.DEPTH + 2):
-        for i in range(n, len(text) + 1):
-            code = int.from_bytes(text[i - n:i], "big") | n << 56
-            grams[code] = grams.get(code, 0) + 1
-    codes = np.array(sorted(grams), np.uint64)
-    tree = suffix_model.fit(codes, np.array([grams[int(c)] for c in codes]))
-    for context in (b"t the", b"zzzzz", b"\n\n\n\n\n"):
+    text, size = b"the cat sat on the mat\n" * 20, suffix_model.DEPTH + 1
+    found = Counter(int.from_bytes(text[i:i + size], "big") for i in range(len(text) - size + 1))
+    strings = np.array(sorted(found), np.uint64)
+    counts = np.array([found[int(s)] for s in strings])
+    tree = suffix_model.extend([], strings, counts, suffix_model.DEPTH)
+    assert len(tree) == size
+    for context in (b"at the", b"zzzzzz", b"\n\n\n\n\n\n"):
         after = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
         assert math.isclose(suffix_model.probability(tree, after).sum(), 1, rel_tol=1e-3)
 
