@@ -117,11 +117,13 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") ->
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
     """The rows that pass every rule, with the columns they came with."""
-    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
+    others = [c for c in docs.columns if c != text]
+    row = F.struct(F.lit(None), *(F.col(f"`{c}`") for c in others)).alias("_row")
     judged = judge(docs.select(row, F.col(text).alias("_text")), rules, "_text")
     # A generator, not a filter: a filter would be pushed below the measures and compute them twice.
-    return judged.select(F.explode(F.when(F.col("kept"), F.array("_row")).otherwise(
-        F.array().cast(judged.select(F.array("_row")).schema[0].dataType))).alias("_row")).select("_row.*")
+    once, never = F.array(F.lit(True)), F.array().cast("array<boolean>")
+    good = judged.select("_row", "_text", F.explode(F.when(F.col("kept"), once).otherwise(never)))
+    return good.select(*(F.col("_text").alias(c) if c == text else F.col(f"_row.`{c}`") for c in docs.columns))
 
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
