@@ -85,17 +85,18 @@ def exclude_commissioning_period(spark: SparkSession, root: str) -> DataFrame:
     return kept.select(*READING_KEY, "meter_reading")
 
 
-def write_cleaning(flagged: DataFrame, path: str) -> tuple[str, str]:
-    """Write flagged readings once, split into a clean and a quarantine table.
+def write_cleaning(flagged: DataFrame, path: str) -> DataFrame:
+    """Write flagged readings once, split into a clean and a quarantine part by ``status``.
 
-    Returns the two table folders. One job writes both: the split is a
+    Returns the stored table. One job writes both parts: the split is a
     partition column, so the flags are computed once.
     """
     status = F.when(C.any_flag("zero_flag", "bound_flag", "run_flag"),
                     F.lit("quarantine")).otherwise(F.lit("clean"))
-    (flagged.withColumn("status", status)
-     .write.mode("errorifexists").partitionBy("status").parquet(path))
-    return f"{path}/status=clean", f"{path}/status=quarantine"
+    split = flagged.withColumn("status", status)
+    split.write.mode("errorifexists").partitionBy("status").parquet(path)
+    # With its schema declared, a table without rows, or without one part, can be read too.
+    return flagged.sparkSession.read.schema(split.schema).parquet(path)
 
 
 def clean_meter_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -104,8 +105,8 @@ def clean_meter_readings(spark: SparkSession, root: str) -> DataFrame:
     Flagged rows go to a quarantine table beside it with their flags.
     """
     path = run_folder(spark, "meter-cleaning")
-    clean, _ = write_cleaning(flagged_readings(spark, root), path)
-    return spark.read.parquet(clean).select(*READING_KEY, "meter_reading")
+    stored = write_cleaning(flagged_readings(spark, root), path)
+    return stored.filter("status = 'clean'").select(*READING_KEY, "meter_reading")
 
 
 def meter_cleaning_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -189,9 +189,9 @@ def group_frequency(spark: SparkSession, root: str) -> DataFrame:
 def ingest_meter_readings(spark: SparkSession, root: str) -> DataFrame:
     """Validated raw readings: valid rows stored by reading date, invalid ones quarantined."""
     raw = read_table(spark, root, "meter_readings", declared=True)
-    valid, _ = ingest.ingest_readings(spark, raw, read_table(spark, root, "buildings"),
-                                      run_folder(spark, "meter-ingest"))
-    return spark.read.parquet(valid).select(*ingest.READING_COLUMNS)
+    stored = ingest.ingest_readings(spark, raw, read_table(spark, root, "buildings"),
+                                    run_folder(spark, "meter-ingest"))
+    return stored.filter("status = 'valid'").select(*ingest.READING_COLUMNS)
 
 
 def upsert_meter_readings(spark: SparkSession, root: str) -> DataFrame:

@@ -34,18 +34,18 @@ def validate_readings(raw: DataFrame, buildings: DataFrame) -> DataFrame:
 
 
 def ingest_readings(spark: SparkSession, raw: DataFrame, buildings: DataFrame,
-                    target: str) -> tuple[str, str]:
-    """Write valid rows partitioned by reading date and invalid rows with a reason.
+                    target: str) -> DataFrame:
+    """Write valid rows and, with a reason, invalid ones, partitioned by ``status`` and reading date.
 
-    Returns the folders of the valid and the quarantine table. Both come from
-    one validated plan that is written once; the split is a partition column.
+    Returns the stored table. Both parts come from one validated plan that is
+    written once.
     """
     checked = validate_readings(raw, buildings)
     status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
-    (checked.withColumn("status", status)
-     .withColumn("reading_date", F.to_date("timestamp"))
-     .write.mode("errorifexists").partitionBy("status", "reading_date").parquet(target))
-    return f"{target}/status=valid", f"{target}/status=quarantine"
+    split = checked.withColumn("status", status).withColumn("reading_date", F.to_date("timestamp"))
+    split.write.mode("errorifexists").partitionBy("status", "reading_date").parquet(target)
+    # With its schema declared, a table without rows, or without one part, can be read too.
+    return spark.read.schema(split.schema).parquet(target)
 
 
 def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
