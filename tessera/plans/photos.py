@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators import images as I
 from tessera.session import run_folder
 from tessera.sources import files
+from tessera.sources.images import read_images
 from tessera.sources.tables import read_table
 
 
@@ -88,6 +89,34 @@ def plant_image_features(spark: SparkSession, root: str) -> DataFrame:
                     F.col("t.second").alias("sec"), *I.FEATURES, "group", "photo_id"))
 
 
+TIMES = {"month": "month", "day": "day", "hour": "hour", "min": "minute", "sec": "second"}
+
+
+def _dated() -> list[str | F.Column]:
+    """Feature columns in the order of the plant feature table, with the capture time of ``file_name``."""
+    time = I.capture_time("file_name")
+    return ["photo_id", *I.FEATURES, *(time[part].alias(name) for name, part in TIMES.items())]
+
+
+def plant_image_features_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Features of every photo on the label sheet with its latest label, to train classifiers on."""
+    sheet = read_table(spark, root, "photo_labels").groupBy(I.plain_name("file_name").alias("name")).agg(
+        F.max_by("group", F.struct("labelled_at", "label_id")).alias("group"))
+    labelled = photos(spark, root).drop("group").withColumn("name", I.plain_name("file_name")).join(sheet, "name")
+    return I.image_features(labelled, keep="file_name string, group int").select(*_dated(), "group")
+
+
+def load_photos(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Append a feature row for every image file below ``source`` to the table ``target``; the table.
+
+    Files go to stored features in one pass, and files with equal pixels each
+    get their own row.
+    """
+    rows = I.image_features(read_images(spark, source), keep="file_name string").select(*_dated())
+    files.append_features(rows, target, rows.columns)
+    return spark.read.parquet(target)
+
+
 def append_plant_features(spark: SparkSession, root: str) -> DataFrame:
     """Plant feature rows appended, in the fixed column order, to a stored table."""
     path = run_folder(spark, "plant-feature-table")
