@@ -1,6 +1,8 @@
 """Model optimality, held-out quality, and streams that match their batch results."""
 
 import numpy as np
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -59,6 +61,31 @@ def test_reading_stream_in_batches_equals_the_keyed_merge(spark):
     assert_same(again, duck(root), reference_sql("upsert_meter_readings"))
 
 
+@pytest.mark.parametrize("within_batch", [False, True])
+def test_stopped_reading_stream_resumes(spark, monkeypatch, within_batch):
+    root = data_dir("odd")
+    folder = run_folder(spark, "test-stopped-stream")
+    path = _split_by_arrival(spark, root, "meter_readings", 4, f"{folder}/input")
+    if within_batch:
+        append = SR.append_batch
+
+        def fail(df, log, batch_id):
+            append(df, log, batch_id)
+            if batch_id == 1:
+                raise OSError("made up for the test: lost after storing a batch")
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(SR, "append_batch", fail)
+            SR.stream_readings(spark, path, f"{folder}/run", max_files=1)
+        part = SR.read_state(spark, f"{folder}/run/state")
+    else:
+        part = SR.stream_readings(spark, path, f"{folder}/run", max_files=1, batches=2)
+    reached = part.count()
+    whole = SR.stream_readings(spark, path, f"{folder}/run", max_files=1)
+    assert 0 < reached < whole.count()
+    assert_same(whole, duck(root), reference_sql("upsert_meter_readings"))
+
+
 def test_listener_stream_equals_batch(spark):
     root = data_dir("odd")
     folder = run_folder(spark, "test-listener-stream")
