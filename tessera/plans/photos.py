@@ -92,6 +92,11 @@ def plant_image_features(spark: SparkSession, root: str) -> DataFrame:
 TIMES = {"month": "month", "day": "day", "hour": "hour", "min": "minute", "sec": "second"}
 
 
+def photo_features(df: DataFrame) -> DataFrame:
+    """A photo table as rows of the plant feature table, with ``photo_id`` for the sample and no label."""
+    return I.image_features(df, keep="file_name string").select(*_dated())
+
+
 def _dated() -> list[str | F.Column]:
     """Feature columns in the order of the plant feature table, with the capture time of ``file_name``."""
     time = I.capture_time("file_name")
@@ -112,7 +117,7 @@ def load_photos(spark: SparkSession, source: str, target: str) -> DataFrame:
     Files go to stored features in one pass, and files with equal pixels each
     get their own row.
     """
-    rows = I.image_features(read_images(spark, source), keep="file_name string").select(*_dated())
+    rows = photo_features(read_images(spark, source))
     files.append_features(rows, target, rows.columns)
     return spark.read.parquet(target)
 
