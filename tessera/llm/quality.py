@@ -5,7 +5,8 @@ JVM and no row is shuffled. Words are runs of characters other than space,
 tab, line feed, vertical tab, form feed and carriage return.
 
 Defined results for odd rows: a null or blank text has no words and fails the
-length rule; equal rows get equal verdicts; an empty table gives an empty
+length rule; a language without a stop-word list, or an unknown one, passes the
+stop-word rule with a null count; equal rows get equal verdicts; an empty table gives an empty
 result. Every input column passes through; a column that shares a name with a
 measure is replaced by the measure.
 """
@@ -24,6 +25,9 @@ BREAKS = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[^#*$%&|<>]+"
 REPEAT_WIDTH = 5
 
+#: Languages whose texts are held to the stop-word rule.
+STOP_LANGUAGES = ("en", "de", "fr", "es")
+
 #: Very frequent words of English, German, French and Spanish prose.
 STOP_WORDS = (
     "the", "of", "and", "to", "a", "in", "is", "that", "for", "it", "was", "on", "with", "be", "as", "by", "are",
@@ -67,8 +71,10 @@ RULES = (
 )
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the counts that the rules read to every row."""
+def measure(docs: DataFrame, text: str = "text", lang: str | None = None) -> DataFrame:
+    """Add the counts that the rules read to every row; ``lang`` names a column of language tags such as en or en-GB."""
+    language = F.lit(None) if lang is None else F.lower(F.substring_index(F.col(lang).cast("string"), "-", 1))
+    stop_words = [*STOP_WORDS, *map(str.capitalize, STOP_WORDS)]
     bare = F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(" \t\n\x0b\f\r"))
     lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"),
                      lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -83,8 +89,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
                    F.coalesce(F.col(text), F.lit("")), SYMBOLS, "")).cast("long"))
                .withColumn("n_lines", F.size("_lines").cast("long"))
                .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-               .withColumn("n_stop_words", F.size(F.filter(
-                   "_words", lambda w: w.isin(*STOP_WORDS))).cast("long")))
+               .withColumn("n_stop_words", F.when(language.isin(*STOP_LANGUAGES), F.size(F.filter(
+                   "_words", lambda w: w.isin(*stop_words))).cast("long"))))
     # Each later step refers to its array more than once, so the planner keeps the steps apart and
     # computes each array once per row.
     last = F.size("_words") - REPEAT_WIDTH
@@ -105,21 +111,22 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             .drop("_words", "_lines", "_windows", "_placed", "_starts"))
 
 
-def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
+def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text", lang: str | None = None) -> DataFrame:
     """Add the measures, ``base_failed``, ``failed_rules`` and the verdict ``kept``."""
     failed = F.filter(F.array(*(F.when(~r.passed(), F.lit(r.name)) for r in (*BASE_RULES, *rules))),
                       lambda name: name.isNotNull())
-    return (measure(docs, text)
+    return (measure(docs, text, lang)
             .withColumn("base_failed", ~(BASE_RULES[0].passed() & BASE_RULES[1].passed()))
             .withColumn("failed_rules", failed)
             .withColumn("kept", F.size("failed_rules") == 0))
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
-    """The rows that pass every rule, with the columns they came with."""
+    """The rows that pass every rule, with the columns they came with; ``lang``, if there, holds language tags."""
     others = [c for c in docs.columns if c != text]
     row = F.struct(F.lit(None), *(F.col(f"`{c}`") for c in others)).alias("_row")
-    judged = judge(docs.select(row, F.col(text).alias("_text")), rules, "_text")
+    judged = judge(docs.select(row, F.col(text).alias("_text")), rules, "_text",
+                   "_row.lang" if "lang" in others else None)
     # A generator, not a filter: a filter would be pushed below the measures and compute them twice.
     once, never = F.array(F.lit(True)), F.array().cast("array<boolean>")
     good = judged.select("_row", "_text", F.explode(F.when(F.col("kept"), once).otherwise(never)))
@@ -128,6 +135,6 @@ def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text"
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """The measures and verdict of every document."""
-    return judge(read_table(spark, root, "documents").select("doc_id", "text")).select(
+    return judge(read_table(spark, root, "documents").select("doc_id", "text", "lang"), lang="lang").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "n_stop_words", "n_lines", "failed_rules")
