@@ -10,15 +10,18 @@ exact whatever the pivots.
 Queries and vectors meet in blocks of bounded size, each pair of blocks in a
 task of its own.
 
-Defined results for odd rows: vectors that are null, or hold a null, a
-non-finite component or one of 2**20 or more, take no part; vectors of
-different lengths are never compared; rows that repeat an id are candidates
+Defined results for odd rows: vectors that are null, or hold a null or a
+component for which 1024 x is not finite, take no part; scores that a long
+cannot hold count as the nearest long; vectors of different lengths are never
+compared; rows that repeat an id are candidates
 each, but not for a query of that id; an empty table gives an empty result.
 Columns other than id and vector are not read.
 """
 
 from __future__ import annotations
 
+from heapq import nsmallest
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,7 +34,7 @@ PIVOTS = 32
 VECTORS_PER_BLOCK = 8_192
 QUERIES_PER_BLOCK = 4_096
 STEP = 256
-LIMIT = 1 << 20
+LARGE = 1 << 20  # vectors with larger whole numbers are compared one by one
 FOUND = "query_id long, vec_id long, score long"
 
 
@@ -47,7 +50,30 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
                  pivots: np.ndarray, k: int) -> list[tuple[int, int, int]]:
-    """(query, vector, score) of each query's k best vectors in a block; ties go to the smaller id."""
+    """(query, vector, score) of vectors in a block, each query's k best among them."""
+    large, asks_large = (np.abs(m).max(1, initial=0) >= LARGE for m in (vectors, queries))
+    pivots = pivots[np.abs(pivots).max(1, initial=0) < LARGE]
+    return (_search(ids[~large], vectors[~large], query_ids[~asks_large], queries[~asks_large], pivots, k)
+            + _search_large(ids[large], vectors[large], query_ids, queries, k)
+            + _search_large(ids[~large], vectors[~large], query_ids[asks_large], queries[asks_large], k))
+
+
+def _search_large(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
+                  k: int) -> list[tuple[int, int, int]]:
+    """The k best by comparing all, in whole numbers of any size."""
+    whole = [(i, [int(x) for x in v]) for i, v in zip(ids.tolist(), vectors.tolist())]
+    found = []
+    for query_id, query in zip(query_ids.tolist(), queries.tolist() if whole else []):
+        query = [int(x) for x in query]
+        scores = ((-max(-1 << 63, min((1 << 63) - 1, sum(map(int.__mul__, query, v)))), i)
+                  for i, v in whole if i != query_id)
+        found += [(query_id, i, -score) for score, i in nsmallest(k, scores)]
+    return found
+
+
+def _search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
+            pivots: np.ndarray, k: int) -> list[tuple[int, int, int]]:
+    """The k best by the bounds that pivots give; ties go to the smaller id."""
     exact = np.abs(vectors).max(initial=0) * np.abs(queries).max(initial=0) * vectors.shape[1] < 2 ** 52
     if not exact:  # sums that doubles cannot hold: whole numbers, more slowly
         vectors, queries = vectors.astype(np.int64), queries.astype(np.int64)
@@ -83,7 +109,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     spark = vectors.sparkSession
     ship_package(spark)
     usable = F.col("embedding").isNotNull() & F.forall(
-        "embedding", lambda x: F.coalesce(F.abs(x) < LIMIT, F.lit(False)) & ~F.isnan(x))
+        "embedding", lambda x: F.coalesce(F.abs(1024 * x.cast("double")) < float("inf"), F.lit(False)))
     usable_rows = vectors.filter(usable & F.col("vec_id").isNotNull()).select(
         "vec_id", "embedding", F.size("embedding").alias("dims"), is_query.alias("is_query"))
     sizes = usable_rows.agg(F.count(F.lit(1)).alias("n"), F.count_if("is_query").alias("q")).first()
