@@ -69,7 +69,7 @@ def write_archive(pages: DataFrame, path: str, revisit_from: int = 100,
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Every record with its header block and whole payload.
+    """Every record with its header block, whole payload and ``record``, its bytes in a WARC file.
 
     Reading fails if a stored payload does not have the digest it is filed under.
     """
@@ -77,7 +77,14 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     verified = stored.select("payload_digest", F.when(
         F.sha2("payload", 256) == F.col("payload_digest"), F.col("payload")).otherwise(F.raise_error(
             F.concat(F.lit("damaged payload "), F.col("payload_digest")))).alias("payload"))
-    return spark.read.parquet(f"{path}/records").join(verified, "payload_digest")
+    return (spark.read.parquet(f"{path}/records").join(verified, "payload_digest")
+            .withColumn("record", warc_bytes(F.col("record_type"), F.col("headers"), F.col("payload"))))
+
+
+def header(record: Column, name: str) -> Column:
+    """The value of a named header of a WARC record, or null where it has none."""
+    head = F.substring_index(F.decode(record, "ISO-8859-1"), 2 * CRLF, 1)
+    return F.nullif(F.regexp_extract(head, rf"(?md)^{name}: ([^\r\n]*)", 1), F.lit(""))
 
 
 def warc_bytes(record_type: Column, headers: Column, payload: Column) -> Column:
@@ -90,7 +97,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive every page, read the archive back and describe its records."""
     path = run_folder(spark, "archive")
     write_archive(read_table(spark, root, "pages"), path)
+    record, refers_to = F.col("record"), header(F.col("record"), "WARC-Refers-To")
     return read_archive(spark, path).select(
         "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.regexp_extract("headers", "WARC-Payload-Digest: sha256:([0-9a-f]{64})", 1).alias("payload_digest"),
-        "record_type", "refers_to")
+        F.substring_index(header(record, "WARC-Payload-Digest"), ":", -1).alias("payload_digest"),
+        header(record, "WARC-Type").alias("record_type"),
+        F.regexp_extract(refers_to, "<urn:page:(.*)>", 1).cast("long").alias("refers_to"))

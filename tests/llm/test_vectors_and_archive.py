@@ -24,6 +24,20 @@ def test_top_k(spark):
     assert len(got) == 70
 
 
+def test_top_k_of_large_components(spark):
+    rng = random.Random(4)
+    rows = [(i, [rng.uniform(-1, 1) * 10 ** rng.choice([0, 2, 5]) for _ in range(3)]) for i in range(80)]
+    rows += [(80, [3e38, 0.0, 0.0]), (81, [math.inf, 0.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in nearest.top_k(vectors, vectors.vec_id % 8 == 0, 5).collect()}
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in rows[:-1]}
+    held = lambda score: max(-1 << 63, min((1 << 63) - 1, score))
+    for query in range(0, 81, 8):
+        best = sorted((-held(sum(a * b for a, b in zip(whole[query], v))), i) for i, v in whole.items() if i != query)
+        assert [got[query, n + 1] for n in range(5)] == [(i, -s) for s, i in best[:5]]
+    assert len(got) == 55
+
+
 @pytest.mark.parametrize("ids", [[7], [0] * 5000, list(range(3000)) * 3])
 def test_coder_round_trip(ids):
     assert ans.decode(ans.encode(np.array(ids))).tolist() == ids
@@ -59,3 +73,14 @@ def test_archive(spark):
     assert got == {1: ("response", None, long), 3: ("revisit", 1, long), 2: ("response", None, short),
                    4: ("response", None, short), 5: ("response", None, "")}
     assert spark.read.parquet(f"{path}/payloads").count() == 3
+    records = {r.page_id: r.record.decode() for r in archive.read_archive(spark, path).collect()}
+    head, block = records[1].split("\r\n\r\n", 1)
+    assert head.startswith("WARC/1.1\r\nWARC-Type: response\r\n") and "Content-Length: 120" in head
+    assert block == long + "\r\n\r\n"
+    assert "WARC-Refers-To: <urn:page:1>" in records[3] and records[3].endswith("Content-Length: 0\r\n\r\n\r\n\r\n")
+
+
+def test_archive_without_pages(spark):
+    path = run_folder(spark, "test-archive")
+    archive.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert archive.read_archive(spark, path).count() == 0
