@@ -40,7 +40,7 @@ _END, _SPACE = 10, 32
 
 
 def _strings(words: Words, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of the normalised texts: itself after the ``depth`` bytes before it, and its text."""
+    """Each byte of the normalised texts after the ``depth`` bytes before it, turned; and where each text begins."""
     data = words.buffer.copy()
     kept = np.zeros(len(data) + 1, np.int8)
     kept[words.start] += 1
@@ -49,17 +49,20 @@ def _strings(words: Words, depth: int) -> tuple[np.ndarray, np.ndarray]:
     between = words.stop[:-1][words.text[1:] == words.text[:-1]]
     kept[between], data[between] = True, _SPACE
     kept[words.bounds[1:] - 1] = True
-    data = data[kept].astype(np.uint64)
+    data = data[kept]
     ends = np.flatnonzero(data == _END)
-    text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1))
-    place = np.arange(len(data)) - np.concatenate([[0], ends[:-1] + 1])[text]
-    out = data.copy()
-    for back in range(1, depth + 1):
-        earlier = np.full(len(data), _END, np.uint64)
-        earlier[back:] = data[:-back] if back < len(data) else earlier[back:]
-        earlier[place < back] = _END
-        out |= earlier << np.uint64(8 * back)
-    return out, text
+    sizes = np.diff(ends, prepend=-1)
+    # Line feeds before each text keep its strings clear of the text before it.
+    place = np.arange(8, 8 + len(data)) + np.repeat(np.arange(1, len(ends) + 1) * depth, sizes)
+    spaced = np.full(8 + len(data) + len(ends) * depth, _END, np.uint8)
+    spaced[place] = data
+    eights = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=(1,))
+    return eights[place - 8] >> np.uint64(64 - 8 * depth) << np.uint64(8) | data, ends + 1 - sizes
+
+
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array begins."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
 
 
 def _count_words(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, bytes]:
@@ -80,17 +83,24 @@ def _turned(strings: np.ndarray, depth: int) -> np.ndarray:
 
 def _count_strings(chunk: pa.Table, depth: int) -> tuple[np.ndarray, np.ndarray, bytes]:
     """A chunk's distinct strings of depth + 1 bytes, turned, each with its count in training texts."""
-    strings, text = _strings(Words(chunk["text"].combine_chunks(), lower=True), depth)
-    keys, at = np.unique(_turned(strings, depth), return_inverse=True)
-    return keys, np.bincount(at, chunk["training"].to_numpy()[text], len(keys)).astype(np.uint32), b""
+    strings, first = _strings(Words(chunk["text"].combine_chunks(), lower=True), depth)
+    training = np.repeat(chunk["training"].to_numpy(), np.diff(first, append=len(strings)))
+    # The mark of training texts is the lowest bit, so one plain sort brings strings and marks together.
+    marked = np.sort(strings << np.uint64(1) | training)
+    strings = marked >> np.uint64(1)
+    begin = _firsts(strings)
+    counts = np.diff(np.append(np.uint32(0), np.cumsum(marked & np.uint64(1), dtype=np.uint32))[np.append(begin, len(strings))])
+    return strings[begin], counts, b""
 
 
 def _count_short(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, bytes]:
-    """A chunk's distinct strings of TOP bytes, spread over all keys, each with its count in training texts."""
-    strings, counts, about = _count_strings(chunk, TOP - 1)
-    keys = _turned(strings, TOP - 1) * np.uint64(_SPREAD)
+    """The distinct strings of TOP bytes in a chunk's training texts, spread over all keys, and their counts."""
+    training = chunk.filter(chunk["training"])
+    strings = _strings(Words(training["text"].combine_chunks(), lower=True), TOP - 1)[0].astype(np.uint32)
+    strings, counts = np.unique(strings, return_counts=True)
+    keys = strings.astype(np.uint64) * np.uint64(_SPREAD)
     order = np.argsort(keys)
-    return keys[order], counts[order], about
+    return keys[order], counts[order].astype(np.uint32), b""
 
 
 def _sum_group(group: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
@@ -101,11 +111,17 @@ def _sum_group(group: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarra
     return keys, distinct, np.bincount(at, counts, len(distinct)).astype(np.int64), at
 
 
+def _rounded(values: np.ndarray) -> np.ndarray:
+    """Values to 16 significant bits, which leaves the lowest byte of each float empty for compression."""
+    bits = values.astype(np.float32).view(np.uint32)
+    return (bits + np.uint32(128) & np.uint32(0xFFFFFF00)).view(np.float32)
+
+
 def _top(chunks: DataFrame, groups: int) -> list[suffix_model.Level]:
     """The tree of contexts shorter than TOP bytes."""
     def total(group: pa.Table) -> pa.Table:
         _, distinct, totals, _ = _sum_group(group)
-        return pa.table({"string": (distinct * _GATHER).view(np.int64), "n": totals})
+        return pa.table({"string": _turned(distinct * _GATHER, TOP - 1).view(np.int64), "n": totals})
 
     found = (ask(chunks, _count_short, even_cuts(groups))
              .groupBy("bucket").applyInArrow(total, "string long, n long").toPandas())
@@ -139,6 +155,16 @@ def _word_totals(group: pa.Table) -> pa.Table:
         "total": pa.array([0] * n + [int(totals.sum())])})
 
 
+def _sum_by_text(strings: np.ndarray, first: np.ndarray, distinct: np.ndarray, likely: np.ndarray) -> np.ndarray:
+    """Sums of the strings' values for up to 256 texts, whose numbers fill the byte that strings leave free."""
+    text = np.repeat(np.arange(len(first), dtype=np.uint64), np.diff(first, append=len(strings)))
+    marked = np.sort(strings << np.uint64(8) | text)
+    strings = marked >> np.uint64(8)
+    begin = _firsts(strings)
+    values = np.repeat(likely[np.searchsorted(distinct, strings[begin])], np.diff(begin, append=len(strings)))
+    return np.bincount((marked & np.uint64(255)).astype(np.int64), values, len(first))
+
+
 def score_texts(docs: DataFrame, training: Column, depth: int = suffix_model.DEPTH) -> DataFrame:
     """Score every document (doc_id, text) with models learned from those where ``training`` holds.
 
@@ -159,7 +185,7 @@ def score_texts(docs: DataFrame, training: Column, depth: int = suffix_model.DEP
         keys, distinct, totals, at = _sum_group(group)
         strings = _turned(distinct, depth)
         tree = suffix_model.extend(top.value, strings, totals, depth)
-        likely = np.log10(suffix_model.probability(tree, strings)).astype(np.float32)
+        likely = _rounded(np.log10(suffix_model.probability(tree, strings)))
         parts = np.split(likely[at], np.cumsum([len(k) for k in keys])[:-1])
         return pa.table({"chunk": group["chunk"], "bucket": group["bucket"],
                          "answer": pa.array([*map(pack, parts)], pa.binary())})
@@ -184,17 +210,20 @@ def score_texts(docs: DataFrame, training: Column, depth: int = suffix_model.DEP
         counts = gather_answers(of_words, keys, cuts, lambda data, _: unpack(data, np.int64), 0)
         text = np.concatenate([words.text, np.arange(n)])
         frequency = np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1)))
-        strings, byte_text = _strings(words, depth)
-        unique, place = np.unique(_turned(strings, depth), return_inverse=True)
+        strings, first = _strings(words, depth)
+        unique = np.sort(strings)
+        unique = unique[_firsts(unique)]
         likely = gather_answers(answers.filter(answers["of_strings"]), unique, string_cuts,
                                 lambda data, _: unpack(data, np.float32), 0.0)
+        sums = [_sum_by_text(strings[a:b], first[i:i + 256] - a, unique, likely) for i, a, b in zip(
+            range(0, n, 256), first[::256], np.append(first[256::256], len(strings)))]
         return pa.table({
             "doc_id": table["doc_id"], "held_out": pa.compute.invert(table["training"]),
             "n_tokens": words.per_text + 1,
             "n_known": np.bincount(text, counts[at] > 0, n).astype(np.int64),
             "train_tokens": np.full(n, total, np.int64),
             "base_score": np.bincount(text, frequency[at], n),
-            "score": np.bincount(byte_text, likely[place], n)})
+            "score": np.concatenate(sums)})
 
     both = (answers.filter("chunk is not null").select("chunk", "bucket", "answer", F.lit(False).alias("of_strings"))
             .unionByName(of_strings.withColumn("of_strings", F.lit(True))))
