@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -50,12 +51,12 @@ def load_chunk(data: bytes) -> pa.Table:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Integers as byte planes, so that the shuffle's compression drops unused high bytes."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Numbers as compressed byte planes, in which unused high bytes take no room."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 3)
 
 
 def unpack(data: bytes, dtype) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
 
