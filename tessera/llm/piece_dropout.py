@@ -9,7 +9,7 @@ and all of them decode to the very text. With a dropout of 0 the ids are the
 model's own.
 
 Pieces of these models never span the end of a word, so words are encoded on
-their own, many at a time. Each worker remembers the ways it has cut a word, by
+their own, many at a time. Each worker remembers the ways it has cut a common word, by
 the merges that were skipped, and works out only new ones.
 
 Defined results for odd rows: a null or empty text has no ids and decodes to
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -35,7 +36,7 @@ from tessera.llm.words import in_batches, mix
 from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
-LONG = 100  # characters; longer words are merged one by one and not remembered
+LONG = 50  # characters; longer words are merged one by one and not remembered
 SPACE = "▁"
 _WORD = re.compile(" *[^ ]+| +").findall
 _NONE = np.iinfo(np.int64).max
@@ -50,7 +51,7 @@ def _code(begin, middle, end):
 class PieceEncoder:
     """A merge model from the content of its file, with merge dropout."""
 
-    def __init__(self, model: bytes, dropout: float = 0.1, seed: int = 0, keep: int = 500_000):
+    def __init__(self, model: bytes, dropout: float = 0.1, seed: int = 0, keep: int = 1_000_000):
         from sentencepiece import SentencePieceProcessor
 
         pieces = SentencePieceProcessor(model_proto=model)
@@ -78,7 +79,7 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        """Start with one way, which stands for words that are merged one by one."""
+        """Start with one way, which stands for words that are not remembered."""
         self.known: dict[str, int] = {}
         self.word, self.ids = [""], [b""]
         # The merges of way i are code[first[i]:first[i] + count[i]]; the way that skips merge j as well is
@@ -86,10 +87,12 @@ class PieceEncoder:
         self.first, self.count, self.born = np.zeros(1, np.int64), np.zeros(1, np.int64), np.full(1, -1)
         self.code, self.child = _NO_CODES, _NO_CODES
 
-    def _merge(self, words: list[str], skipped: np.ndarray = _NO_CODES) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    def _merge(self, words: list[str], skipped: np.ndarray = _NO_CODES,
+               keys: np.ndarray | None = None) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """The ids of each word, as little-endian 32-bit integers; its merges in order; and their number.
 
-        ``skipped`` holds merges to leave out, sorted, with places in the joined words.
+        ``skipped`` holds merges to leave out, sorted, with places in the joined words; or else each word's
+        key decides.
         """
         points = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
         sizes = np.array([len(w) for w in words])
@@ -111,6 +114,9 @@ class PieceEncoder:
             if len(skipped):
                 code = _code(begin[changed], begin[changed + 1], end[changed + 1])
                 able &= skipped[np.minimum(np.searchsorted(skipped, code), len(skipped) - 1)] != code
+            if keys is not None and self.limit:
+                code = _code(begin[changed], begin[changed + 1], end[changed + 1]) - (first[word[changed]] << 32)
+                able &= mix(code.view(np.uint64) ^ keys[word[changed]]) >= self.limit
             joined[changed[able]] = self.merged[at[able]]
             # The best merge of each word; of equal ones the leftmost.
             able = np.flatnonzero(joined >= 0)
@@ -203,10 +209,12 @@ class PieceEncoder:
             self._forget()
         split = [_WORD(" " + t) if t else [] for t in texts]
         words, sizes = list(chain.from_iterable(split)), np.array([len(s) for s in split], np.int64)
-        new = set(words).difference(self.known)
-        long = [w for w in new if len(w) > LONG]
-        new = list(new.difference(long))
-        self.known.update(zip(new, range(len(self.ids), len(self.ids) + len(new))), **dict.fromkeys(long, 0))
+        times = Counter(words)
+        unknown = times.keys() - self.known.keys()
+        passing = [w for w in unknown if times[w] == 1 or len(w) > LONG]  # not worth remembering
+        new = list(unknown.difference(passing))
+        self.known.update(zip(new, range(len(self.ids), len(self.ids) + len(new))))
+        self.known.update(dict.fromkeys(passing, 0))
         if new:
             self._add(new, np.full(len(new), -1))
         way = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
@@ -226,9 +234,15 @@ class PieceEncoder:
                 self._branch(unknown)
             way[left] = self.child[merge]
         ids = list(map(self.ids.__getitem__, way.tolist()))
+        short = []
         for i in np.flatnonzero(way == 0).tolist():
-            ids[i] = self._merge_long(words[i], int(key[i]))
-        for word in long:
+            if len(words[i]) > LONG:
+                ids[i] = self._merge_long(words[i], int(key[i]))
+            else:
+                short.append(i)
+        for i, cut in zip(short, self._merge([words[i] for i in short], keys=key[short])[0] if short else ()):
+            ids[i] = cut
+        for word in passing:
             del self.known[word]
         ends = np.cumsum(sizes).tolist()
         return [np.frombuffer(b"".join(ids[a:b]), "<i4") for a, b in zip([0, *ends], ends)]
