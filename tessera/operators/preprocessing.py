@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.quantiles import MANY, exact_quantiles
 
 
 # --------------------------------------------------------------------------
@@ -83,21 +84,31 @@ def apply_one_hot(df: DataFrame, vocab_rows: list[tuple[str, str, str]],
 # --------------------------------------------------------------------------
 
 def fit_robust(fit: DataFrame, cols: list[str], approx: bool = False,
-               accuracy: int = 10000) -> DataFrame:
+               accuracy: int = 10000, many: int = MANY) -> DataFrame:
     """Per column: median and interquartile range of the non-NULL ``fit`` values.
 
     Exact quartiles interpolate between order statistics at p(n - 1); the
     approximate form uses a quantile sketch. An IQR of 0 is taken as 1. The
     columns are unpivoted into (column, value) rows and reduced by one
     aggregate keyed by the column, so the plan stays small for wide tables.
+    Above ``many`` rows that aggregate could hold too many distinct values of
+    a column at once; exact quartiles are then found by narrowing value ranges.
     """
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    probs = [0.25, 0.5, 0.75]
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x"))
         for c in cols]))
     long = fit.select(pairs.alias("_p")).select("_p.*")
-    q = F.percentile_approx("x", probs, accuracy) if approx else F.percentile("x", probs)
-    stats = long.groupBy("column_name").agg(q.alias("q"))
+    if not approx and fit.count() > many:
+        found = exact_quantiles(long, probs, many)
+        # Columns without values keep a row, with NULL statistics.
+        names = fit.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+        at = [F.max(F.when(F.col("probability") == p, F.col("quantile"))) for p in probs]
+        stats = (names.join(found, "column_name", "left").groupBy("column_name").agg(F.array(*at).alias("q")))
+    else:
+        at = F.array(*map(F.lit, probs))
+        q = F.percentile_approx("x", at, accuracy) if approx else F.percentile("x", at)
+        stats = long.groupBy("column_name").agg(q.alias("q"))
     iqr = F.col("q")[2] - F.col("q")[0]
     return stats.select("column_name", F.col("q")[1].alias("median"),
                         F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).alias("iqr"))
