@@ -6,10 +6,16 @@ aggregation before the shuffle) followed by an unpivot of its one-row result.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import ship_package
+
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType)
 
 
@@ -71,28 +77,56 @@ def skew_profile(df: DataFrame, cols: list[str], threshold: float = 0.5) -> Data
             .select("column_name", "skew").orderBy(F.desc("skew"), "column_name"))
 
 
+PAIR_SUMS = ["n", "odd", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab"]
+
+
+def _pair_sums(batches: Iterator[pa.RecordBatch], centre: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sums over a partition's rows for every ordered pair of columns: one row per pair."""
+    size = len(centre)
+    sums = np.zeros((len(PAIR_SUMS), size, size))
+    low, high = np.full((size, size), np.inf), np.full((size, size), -np.inf)
+    for batch in batches:
+        there = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns])
+        x = np.column_stack([c.fill_null(0).to_numpy(zero_copy_only=False) for c in batch.columns]) - centre
+        odd = there & ~np.isfinite(x)
+        x = np.where(there & ~odd, x, 0)
+        m, odd = there.astype(float), odd.astype(float)
+        sums += [m.T @ m, odd.T @ m + m.T @ odd, x.T @ m, m.T @ x, (x * x).T @ m, m.T @ (x * x), x.T @ x]
+        for j in range(size):
+            both = there & there[:, j:j + 1]
+            low[:, j] = np.minimum(low[:, j], np.where(both, x, np.inf).min(0, initial=np.inf))
+            high[:, j] = np.maximum(high[:, j], np.where(both, x, -np.inf).max(0, initial=-np.inf))
+    if sums.any() or np.isfinite(low).any():
+        i, j = (index.ravel().astype(np.int32) for index in np.indices((size, size)))
+        values = [*sums, low, high, low.T, high.T]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(i), pa.array(j), *(pa.array(v.ravel()) for v in values)],
+            ["i", "j", *PAIR_SUMS, "low_a", "high_a", "low_b", "high_b"])
+
+
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r for every ordered pair over rows where both are non-NULL.
 
-    NULL when either column has zero variance on those rows or fewer than two
-    rows remain. Each row's values become (i, j, a, b) pairs, i <= j, which
-    are reduced by one aggregate keyed by the pair: partial aggregation folds
-    them before the shuffle, so only one partial row per pair and task moves.
+    NULL when either column has only one value on those rows or fewer than two
+    rows remain; NaN when one of them holds a NaN or infinite value. Each
+    partition adds up products of whole columns, taken from the columns'
+    means to keep their precision, so one row per pair and partition moves.
     """
-    vals = F.array(*[F.col(c).cast("double") for c in cols])
-    left = df.select(vals.alias("_v")).select("_v", F.posexplode("_v").alias("i", "a"))
-    pairs = (left.select("i", "a", F.posexplode("_v").alias("j", "b"))
-             .filter(F.col("j") >= F.col("i")))
-    both = F.col("a").isNotNull() & F.col("b").isNotNull()
-    a, b = F.when(both, F.col("a")), F.when(both, F.col("b"))
-    stats = pairs.groupBy("i", "j").agg(
-        F.count(a).alias("n"), F.covar_pop(a, b).alias("sab"),
-        F.var_pop(a).alias("saa"), F.var_pop(b).alias("sbb"))
-    r = F.when((F.col("n") >= 2) & (F.col("saa") > 0) & (F.col("sbb") > 0),
-               F.col("sab") / F.sqrt(F.col("saa") * F.col("sbb")))
+    ship_package(df.sparkSession)
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    finite = [F.when(F.abs(c) < float("inf"), F.col(c)) for c in map(_q, cols)]
+    means = values.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(finite)]).first()
+    centre = np.array([m or 0.0 for m in means])
+    schema = "i int, j int, " + ", ".join(
+        f"{name} double" for name in [*PAIR_SUMS, "low_a", "high_a", "low_b", "high_b"])
+    stats = (values.mapInArrow(lambda batches: _pair_sums(batches, centre), schema)
+             .groupBy("i", "j").agg(*[F.sum(name).alias(name) for name in PAIR_SUMS],
+                                    *[F.min(name).alias(name) for name in ("low_a", "low_b")],
+                                    *[F.max(name).alias(name) for name in ("high_a", "high_b")]))
+    covariance = F.expr("sum_ab - sum_a * sum_b / n")
+    spread = F.expr("sqrt((sum_aa - sum_a * sum_a / n) * (sum_bb - sum_b * sum_b / n))")
+    r = (F.when((F.col("n") >= 2) & (F.col("odd") > 0), F.lit(float("nan")))
+         .when((F.col("n") >= 2) & (F.col("low_a") < F.col("high_a")) & (F.col("low_b") < F.col("high_b")),
+               covariance / spread))
     names = F.array(*[F.lit(c) for c in cols])
-    upper = stats.select(names[F.col("i")].alias("col_a"), names[F.col("j")].alias("col_b"),
-                         r.alias("r"))
-    lower = (stats.filter(F.col("i") != F.col("j"))
-             .select(names[F.col("j")].alias("col_a"), names[F.col("i")].alias("col_b"), r.alias("r")))
-    return upper.unionByName(lower)
+    return stats.select(names[F.col("i")].alias("col_a"), names[F.col("j")].alias("col_b"), r.alias("r"))
