@@ -32,7 +32,7 @@ def bound_rule_sets(rules: DataFrame, keys: list[str] = SERIES) -> DataFrame:
             .groupBy(*keys).agg(F.collect_list(rule).alias("_bounds")))
 
 
-def _rule_matches(r: Column, ts: Column, v: Column) -> Column:
+def rule_matches(r: Column, ts: Column, v: Column) -> Column:
     value_test = (F.coalesce(v < r["lt"], F.lit(False))
                   | F.coalesce(v <= r["le"], F.lit(False))
                   | F.coalesce(v == r["eq"], F.lit(False))
@@ -53,7 +53,7 @@ def flag_bounds(df: DataFrame, rules: DataFrame, keys: list[str] = SERIES,
     """
     sets = bound_rule_sets(rules, keys)
     tsc, v = F.col(ts), F.col(value)
-    hit = F.exists(F.col("_bounds"), lambda r: _rule_matches(r, tsc, v))
+    hit = F.exists(F.col("_bounds"), lambda r: rule_matches(r, tsc, v))
     return (df.join(sets, keys, "left")
             .withColumn(flag, F.coalesce(hit, F.lit(False)).cast("int"))
             .drop("_bounds"))

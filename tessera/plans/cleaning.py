@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import cleaning as C
 from tessera.operators.readings import READING_KEY, SERIES, latest_readings
+from tessera.operators.rule_audit import audit_rules
 from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
@@ -127,3 +128,10 @@ def meter_quality_report(spark: SparkSession, root: str) -> DataFrame:
         F.sum("bound_flag").cast("long").alias("bound_flagged"),
         F.sum("run_flag").cast("long").alias("run_flagged"),
         F.count_if(kept).alias("kept")))
+
+
+def cleaning_rule_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per rule: readings it hits, and what cleaning would release or condemn without it."""
+    return audit_rules(current_readings(spark, root), read_table(spark, root, "cleaning_rules"),
+                       read_table(spark, root, "buildings"), read_table(spark, root, "sites"),
+                       run_chunk_widths(spark, root))
