@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tessera.functions import calendar as cal
 from tessera.functions import weather as wx
+from tessera.operators import coverage as V
 from tessera.operators import joins as J
 from tessera.operators import ordering as O
 from tessera.operators.readings import READING_KEY
 from tessera.operators.cleaning import any_flag
 from tessera.plans.cleaning import current_readings, flagged_readings
-from tessera.session import run_folder
+from tessera.session import run_folder, settled
 from tessera.sources import ingest
 from tessera.sources.tables import read_table
 
@@ -252,3 +253,25 @@ def scoring_features(spark: SparkSession, root: str, requests: DataFrame,
                          read_table(spark, root, "holidays"), vocab)
     return out.select("row_id", "building_id", "meter", *FEATURES)
 
+
+CATEGORIES = ["building_id", "site_id", "meter", "primary_use_code", "hour", "weekday", "month", "day"]
+
+
+def request_coverage(train: DataFrame, requests: DataFrame, folder: str) -> DataFrame:
+    """Per feature, what of the requests the training rows don't cover.
+
+    The row_id of each request with a value outside training is stored in
+    ``folder``, with the features concerned.
+    """
+    features = ["building_id", "meter", *FEATURES]
+    numbers = [c for c in features if c not in CATEGORIES]
+    known, requests = settled(V.known_values(train, CATEGORIES, numbers)), settled(requests)
+    V.uncovered(requests, known, "row_id", CATEGORIES, numbers).write.parquet(folder)
+    return V.coverage_report(known, V.known_values(requests, CATEGORIES, numbers),
+                             train.sparkSession.read.parquet(folder), features)
+
+
+def forecast_request_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Features of the forecast requests that the training data doesn't cover, most affected first."""
+    return request_coverage(training_features(spark, root).filter("target IS NOT NULL"),
+                            energy_scoring_features(spark, root), run_folder(spark, "uncovered-requests"))

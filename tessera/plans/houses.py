@@ -7,6 +7,8 @@ vocabulary, which covers both so training and scoring get the same columns.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -263,7 +265,7 @@ def home_inputs(h: DataFrame, stats: DataFrame) -> DataFrame:
 FITTED_SCHEMA = "kind string, column_name string, value string, feature string, median double, iqr double"
 
 
-def model_matrix(h: DataFrame) -> tuple[DataFrame, list[str], list[tuple]]:
+def model_matrix(h: DataFrame, outliers: list[int] = OUTLIER_POSITIONS) -> tuple[DataFrame, list[str], list[tuple]]:
     """Scaled numeric feature matrix with ``is_train`` and log ``target``; returns it, its
     feature names and the fitted statistics (rows of ``FITTED_SCHEMA``).
 
@@ -284,7 +286,9 @@ def model_matrix(h: DataFrame) -> tuple[DataFrame, list[str], list[tuple]]:
                   .orderBy("column_name", "value").collect()]
     wide = P.apply_one_hot(x, vocab_rows, [KEY, "is_train", "target", *nums])
     wide = wide.withColumns({c: F.col(c).cast("double") for c in nums})
-    train = drop_outlier_positions(wide.filter("is_train"))
+    train = wide.filter("is_train")
+    if outliers:
+        train = drop_outlier_positions(train, outliers)
     wide = train.unionByName(wide.filter(~F.col("is_train")))
     features = nums + [name for _, _, name in vocab_rows]
     stats = {c: (m, r) for c, m, r in P.fit_robust(wide.filter("is_train"), features).collect()}
@@ -302,7 +306,8 @@ def house_model_matrix(spark: SparkSession, root: str) -> DataFrame:
     return matrix
 
 
-def fit_price_model(h: DataFrame, folder: str) -> tuple[DataFrame, list[str], LinearRegressionModel]:
+def fit_price_model(h: DataFrame, folder: str, outliers: list[int] = OUTLIER_POSITIONS
+                    ) -> tuple[DataFrame, list[str], LinearRegressionModel]:
     """Fit the price model on the sold homes of ``h`` and save all that pricing needs.
 
     ``folder``/state holds one table: the fill values, and for every feature
@@ -310,7 +315,7 @@ def fit_price_model(h: DataFrame, folder: str) -> tuple[DataFrame, list[str], Li
     feature names and the fitted Lasso.
     """
     spark = h.sparkSession
-    matrix, features, fitted = model_matrix(h)
+    matrix, features, fitted = model_matrix(h, outliers)
     matrix.write.parquet(f"{folder}/matrix")
     matrix = spark.read.parquet(f"{folder}/matrix")
     model = M.fit_lasso(matrix.filter("is_train"), features, "target", LASSO_ALPHA)
@@ -349,6 +354,40 @@ def price_new_homes(spark: SparkSession, root: str) -> DataFrame:
     return price_homes(homes(spark, root).filter(~is_train()), spark.read.parquet(f"{folder}/state"))
 
 
+def price_outliers(h: DataFrame, folder: str, groups: int = 5) -> DataFrame:
+    """Sold homes ranked by how far their price lies from what homes of other groups suggest.
+
+    Homes are grouped by id; each group is priced by a model fitted on the
+    others. No home is left out of a fit by its position, since the ranking is
+    there to find such homes. If no other group has a home to learn from, a group
+    has no expected prices and is left out.
+    """
+    spark, group = h.sparkSession, F.pmod(F.col(KEY), F.lit(groups))
+    sold = h.filter((F.col(TARGET) > 0) & ~F.isnan(TARGET))
+    usable = {g for g, in sold.filter(F.col("gr_liv_area") < LIVING_AREA_LIMIT).select(group).distinct().collect()}
+
+    def price(g: int) -> None:
+        fit_price_model(sold.filter(group != g), f"{folder}/{g}", outliers=[])
+        (price_homes(sold.filter(group == g), spark.read.parquet(f"{folder}/{g}/state"))
+         .withColumnRenamed(TARGET, "expected_price").write.parquet(f"{folder}/expected/{g}"))
+
+    priced = [g for g in range(groups) if usable - {g}]
+    with ThreadPoolExecutor(groups) as pool:
+        list(pool.map(price, priced))
+    expected = spark.createDataFrame([], f"{KEY} bigint, expected_price double")
+    if priced:
+        expected = spark.read.schema(expected.schema).parquet(*(f"{folder}/expected/{g}" for g in priced))
+    out = (sold.select(KEY, TARGET).join(expected, KEY)
+           .withColumn("log_ratio", F.log(F.col(TARGET) / F.col("expected_price"))))
+    ranked = O.order_and_number(out.withColumn("_closeness", -F.abs("log_ratio")), ["_closeness", KEY])
+    return ranked.select(KEY, TARGET, "expected_price", "log_ratio", (F.col("pos") + 1).alias("misfit_rank"))
+
+
+def house_price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Sold homes whose price is furthest from what a model that never saw them expects, first."""
+    return price_outliers(homes(spark, root), run_folder(spark, "price-outliers"))
+
+
 def house_price_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Sale price of every unsold home from a Lasso on the full feature matrix.
 
