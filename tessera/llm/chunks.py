@@ -86,21 +86,29 @@ def slices(keys: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(bucket), slice(int(ends[bucket]), int(ends[bucket + 1]))
 
 
-def _rows(chunk: int, keys: np.ndarray, notes: np.ndarray | None, about: bytes,
+def _rows(chunk: int, keys: np.ndarray, notes: np.ndarray | None, noted: np.ndarray | None,
           cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    rows = [(bucket, chunk, pack_sorted(keys[at]), b"" if notes is None else pack(notes[at]), about)
-            for bucket, at in slices(keys, cuts)]
+    rows = []
+    for bucket, at in slices(keys, cuts):
+        note, about = b"", b""
+        if noted is not None:
+            # A row carries what its own notes point to, so its size follows its number of keys.
+            used, place = np.unique(notes[at], return_inverse=True)
+            note, about = pack(place.astype(notes.dtype)), pack(np.diff(noted[used], prepend=noted.dtype.type(0)))
+        elif notes is not None:
+            note = pack(notes[at])
+        rows.append((bucket, chunk, pack_sorted(keys[at]), note, about))
     if rows:
         yield pa.RecordBatch.from_arrays(
             [pa.array(c) for c in zip(*rows)], ["bucket", "chunk", "keys", "notes", "about"])
 
 
-def ask(chunks: DataFrame, question: Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None, bytes]],
+def ask(chunks: DataFrame, question: Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None, np.ndarray | None]],
         cuts: np.ndarray) -> DataFrame:
     """One row per chunk and group with the chunk's keys of that group.
 
     ``question`` gives a chunk's distinct keys in order, a note for each (or
-    None), and something about the chunk that goes with every row.
+    None), and the sorted numbers that the notes are places of (or None).
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +118,7 @@ def ask(chunks: DataFrame, question: Callable[[pa.Table], tuple[np.ndarray, np.n
     return chunks.mapInArrow(send, QUESTIONS)
 
 
-def ask_once(docs: DataFrame, question: Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None, bytes]],
+def ask_once(docs: DataFrame, question: Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None, np.ndarray | None]],
              cuts: np.ndarray) -> DataFrame:
     """Like ``ask``, straight from documents, where no chunk waits for an answer."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -93,9 +93,9 @@ class _Shingles:
         self.count = np.diff(np.append(first, len(keys)))
 
 
-def _document_counts(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, bytes]:
+def _document_counts(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, None]:
     keys, documents = np.unique(_Shingles(chunk["text"].combine_chunks()).key, return_counts=True)
-    return keys, documents.astype(np.uint32), b""
+    return keys, documents.astype(np.uint32), None
 
 
 def rarity(docs: DataFrame) -> _Rarity:

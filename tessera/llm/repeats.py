@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.chunks import (ask, gather_answers, group_count, load_chunk, pack, store_chunks, unpack,
+from tessera.llm.chunks import (ask, gather_answers, group_count, load_chunk, store_chunks, unpack,
                                 unpack_sorted)
 from tessera.llm.words import Words, span_hashes
 from tessera.session import ship_package
@@ -54,10 +54,10 @@ class _Suffixes:
         self.path = (prefix >> head << head) | (whole >> _PREFIX_BITS)
         self.paths, self.first, self.leaf = np.unique(self.path, return_index=True, return_inverse=True)
 
-    def question(self) -> tuple[np.ndarray, np.ndarray, bytes]:
+    def question(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Paths, the document in which each comes first, and the ids of the documents."""
         documents = self.words.text[self.at[self.first]].astype(np.uint16)
-        return self.paths, documents, pack(np.diff(self.ids, prepend=np.int64(0)))
+        return self.paths, documents, self.ids
 
 
 def _prefixes(chunks: DataFrame, groups: int, width: int) -> np.ndarray:

@@ -65,14 +65,14 @@ def _firsts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
 
 
-def _count_words(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, bytes]:
+def _count_words(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, None]:
     """A chunk's distinct words, each with its count in training texts."""
     words = Words(chunk["text"].combine_chunks(), lower=True)
     training = chunk["training"].to_numpy()
     keys = np.concatenate([words.hashes(), np.full(len(training), END_WORD)])
     distinct, at = np.unique(keys, return_inverse=True)
     counts = np.bincount(at, np.concatenate([training[words.text], training]), len(distinct))
-    return distinct, counts.astype(np.uint32), b""
+    return distinct, counts.astype(np.uint32), None
 
 
 def _turned(strings: np.ndarray, depth: int) -> np.ndarray:
@@ -81,7 +81,7 @@ def _turned(strings: np.ndarray, depth: int) -> np.ndarray:
     return before << np.uint64(8) | strings & np.uint64(255)
 
 
-def _count_strings(chunk: pa.Table, depth: int) -> tuple[np.ndarray, np.ndarray, bytes]:
+def _count_strings(chunk: pa.Table, depth: int) -> tuple[np.ndarray, np.ndarray, None]:
     """A chunk's distinct strings of depth + 1 bytes, turned, each with its count in training texts."""
     strings, first = _strings(Words(chunk["text"].combine_chunks(), lower=True), depth)
     training = np.repeat(chunk["training"].to_numpy(), np.diff(first, append=len(strings)))
@@ -90,17 +90,17 @@ def _count_strings(chunk: pa.Table, depth: int) -> tuple[np.ndarray, np.ndarray,
     strings = marked >> np.uint64(1)
     begin = _firsts(strings)
     counts = np.diff(np.append(np.uint32(0), np.cumsum(marked & np.uint64(1), dtype=np.uint32))[np.append(begin, len(strings))])
-    return strings[begin], counts, b""
+    return strings[begin], counts, None
 
 
-def _count_short(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, bytes]:
+def _count_short(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, None]:
     """The distinct strings of TOP bytes in a chunk's training texts, spread over all keys, and their counts."""
     training = chunk.filter(chunk["training"])
     strings = _strings(Words(training["text"].combine_chunks(), lower=True), TOP - 1)[0].astype(np.uint32)
     strings, counts = np.unique(strings, return_counts=True)
     keys = strings.astype(np.uint64) * np.uint64(_SPREAD)
     order = np.argsort(keys)
-    return keys[order], counts[order].astype(np.uint32), b""
+    return keys[order], counts[order].astype(np.uint32), None
 
 
 def _sum_group(group: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
